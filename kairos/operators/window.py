@@ -32,7 +32,7 @@ def mutate_by_time(
     week_start: str = "sunday",
     method: str = "join",
 ) -> DataFrame:
-    """Add one column per aggregate in ``exprs``, computed over each row's bucket."""
+    """Add (or replace) one column per aggregate in ``exprs``, computed over each row's bucket."""
     t = time_column(df, time_col)
     ks = key_list(keys)
     label = bucket(F.col(t), by, dtype_of(df, t), mode, week_start)
@@ -48,7 +48,10 @@ def mutate_by_time(
     for i, k in enumerate(group):
         cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
     joined = tagged.join(stats, cond, "left")
-    return joined.select(*df.columns, *[F.col(f"__v{j}").alias(name) for j, name in enumerate(exprs)])
+    index = {name: j for j, name in enumerate(exprs)}
+    kept = [F.col(f"__v{index[c]}").alias(c) if c in index else F.col(c) for c in df.columns]
+    added = [F.col(f"__v{j}").alias(name) for name, j in index.items() if name not in df.columns]
+    return joined.select(*kept, *added)
 
 
 def standardize(df: DataFrame, cols: Sequence[str], keys: "str | Iterable[str] | None" = ()) -> DataFrame:
