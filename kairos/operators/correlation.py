@@ -6,11 +6,12 @@ the predictor leads.  The autocorrelation is the case ``y = x``; the partial
 autocorrelation follows from it by Durbin's recursion.  Lags count rows of the
 time-ordered series.
 
-Plan: one partial aggregate gives the series means; the centred rows are then
-processed by one window per series (already ordered by time) that forms every
-lagged product, and a second aggregate - needing no further exchange, since the
-rows are already partitioned by series - sums them.  Only ``n`` rows per series
-are shuffled, never ``n * (max_lag + 1)``.  The series are aggregated daily or
+Plan: one exchange partitions the rows by series; a window gives each series'
+mean, and a second window over the same partitioning, whose bounded sliding frame holds the
+previous ``max_lag`` rows, every lagged product is formed from it, and the
+products are summed per (series, lag) with no further exchange, since the rows
+are already partitioned by series.  Only ``n`` rows per series are shuffled,
+never ``n * (max_lag + 1)``.  The series are aggregated daily or
 weekly series, so one series is a bounded number of rows.  The Durbin recursion
 runs on the at most ``max_lag + 1`` correlations of a series as an SQL
 higher-order function, inside the JVM.
@@ -29,19 +30,63 @@ MAX_LAG = 60
 
 
 def _centred(df: DataFrame, cols: Sequence[str], time_col: str, keys: list[str]) -> DataFrame:
+    """Complete rows, each value centred on its series mean, with the series length ``__n``.
+
+    The means come from a window over the series, on the same partitioning as
+    the lag frame that follows, so the input is shuffled once and read once.
+    """
     clean = df.where(F.col(time_col).isNotNull())
     for c in cols:
         clean = clean.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
-    stats = clean.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.avg(F.col(c).cast("double")).alias(f"__m{j}") for j, c in enumerate(cols)]
+    whole = Window.partitionBy(*keys)
+    return clean.select(
+        *keys,
+        time_col,
+        F.count(F.lit(1)).over(whole).alias("__n"),
+        *[(F.col(c).cast("double") - F.avg(F.col(c).cast("double")).over(whole)).alias(f"__c{j}") for j, c in enumerate(cols)],
     )
-    cond = F.lit(True)
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
-    joined = clean.join(stats, cond, "inner")
-    return joined.select(
-        *keys, time_col, "__n", *[(F.col(c).cast("double") - F.col(f"__m{j}")).alias(f"__c{j}") for j, c in enumerate(cols)]
+
+
+def _lag_arrays(
+    df: DataFrame,
+    target: str,
+    predictors: Sequence[str],
+    time_col: str,
+    keys: list[str],
+    max_lag: int,
+) -> tuple[DataFrame, dict[str, int]]:
+    """One row per series: ``__n`` and, per predictor, ``__a<j>`` = its correlations at lags 0..n-1 (at most max_lag).
+
+    Each row gathers the centred values of the ``max_lag`` rows before it with a
+    bounded sliding frame, forms its lagged products, and the products are summed
+    per (series, lag) - partially, with no further exchange, since the window
+    already partitioned the rows by series.
+    """
+    cols = [target, *[p for p in predictors if p != target]]
+    index = {c: j for j, c in enumerate(cols)}
+    cen = _centred(df, cols, time_col, keys)
+    frame = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(-max_lag, 0)
+    recent = F.collect_list(F.struct(*[F.col(f"__c{j}").alias(f"c{j}") for j in range(len(cols))])).over(frame)
+    hist = cen.withColumn("__h", recent)
+    fields = ["'k', k"]
+    fields += [f"'p{index[p]}', __c0 * __h[size(__h) - 1 - k].c{index[p]}" for p in predictors]
+    fields += [f"'s{j}', __c{j} * __c{j}" for j in range(len(cols))]
+    products = f"transform(sequence(0, least({max_lag}, size(__h) - 1)), k -> named_struct({', '.join(fields)}))"
+    rows = hist.select(*keys, "__n", F.explode(F.expr(products)).alias("__e"))
+    sums = rows.groupBy(*keys, F.col("__e.k").alias("__k")).agg(
+        F.first("__n").alias("__n"),
+        *[F.sum(f"__e.p{index[p]}").alias(f"p{index[p]}") for p in predictors],
+        *[F.sum(f"__e.s{j}").alias(f"s{j}") for j in range(len(cols))],
     )
+    # at most max_lag + 1 entries per series: a bounded list
+    entry = F.struct(F.col("__k").alias("k"), *[F.col(f"p{index[p]}") for p in predictors], *[F.col(f"s{j}") for j in range(len(cols))])
+    per_series = sums.groupBy(*keys).agg(F.first("__n").alias("__n"), F.sort_array(F.collect_list(entry)).alias("__l"))
+    arrays = []
+    for p in predictors:
+        j = index[p]
+        corr = f"transform(__l, e -> try_divide(e.p{j}, sqrt(__l[0].s0 * __l[0].s{j})))"
+        arrays.append(F.expr(corr).alias(f"__a{j}"))
+    return per_series.select(*keys, "__n", *arrays), index
 
 
 def lagged_products(
@@ -62,36 +107,12 @@ def lagged_products(
     one = not ks
     if one:
         df, ks = df.withColumn("__all", F.lit(1)), ["__all"]
-    cols = [target, *[p for p in predictors if p != target]]
-    index = {c: j for j, c in enumerate(cols)}
-    cen = _centred(df, cols, t, ks)
-    w = Window.partitionBy(*ks).orderBy(t)
-    x = F.col("__c0")
-    # lag expressions must be evaluated before the aggregate: project them first
-    lagged = cen.select(
-        *ks, "__n", *[F.col(f"__c{j}") for j in range(len(cols))],
-        *[
-            (x * (F.col(f"__c{index[p]}") if k == 0 else F.lag(F.col(f"__c{index[p]}"), k).over(w))).alias(f"__q{index[p]}_{k}")
-            for p in predictors
-            for k in range(max_lag + 1)
-        ],
-    )
-    sums = lagged.groupBy(*ks).agg(
-        F.first("__n").alias("__n"),
-        *[F.sum(F.col(f"__c{j}") * F.col(f"__c{j}")).alias(f"__ss{j}") for j in range(len(cols))],
-        *[F.sum(f"__q{index[p]}_{k}").alias(f"__p{index[p]}_{k}") for p in predictors for k in range(max_lag + 1)],
+    wide, index = _lag_arrays(df, target, predictors, t, ks, max_lag)
+    zipped = F.arrays_zip(*[F.col(f"__a{index[p]}").alias(f"ccf_{p}") for p in predictors])
+    out = wide.select(*ks, "__n", F.posexplode(zipped).alias("lag", "__e"))
+    result = out.select(
+        *ks, F.col("__n").alias("n"), F.col("lag").cast("int").alias("lag"), *[F.col(f"__e.ccf_{p}").alias(f"ccf_{p}") for p in predictors]
     )
-    entries = []
-    for k in range(max_lag + 1):
-        fields = [F.lit(k).alias("lag")]
-        for p in predictors:
-            j = index[p]
-            denom = F.sqrt(F.col("__ss0") * F.col(f"__ss{j}"))
-            fields.append(F.try_divide(F.col(f"__p{j}_{k}"), denom).alias(f"ccf_{p}"))
-        entries.append(F.struct(*fields))
-    out = sums.select(*ks, "__n", F.explode(F.array(*entries)).alias("__e"))
-    out = out.where(F.col("__e.lag") <= F.col("__n") - 1)
-    result = out.select(*ks, F.col("__n").alias("n"), F.col("__e.lag").cast("int").alias("lag"), *[F.col(f"__e.ccf_{p}").alias(f"ccf_{p}") for p in predictors])
     return result.drop("__all") if one else result
 
 
@@ -103,28 +124,32 @@ def acf_pacf(
     max_lag: int = MAX_LAG,
     predictors: Sequence[str] = (),
 ) -> DataFrame:
-    """``(keys, lag, acf, pacf, band, ccf_<predictor>...)`` with ``band = 2 / sqrt(n)``."""
+    """``(keys, lag, acf, pacf, band, ccf_<predictor>...)`` with ``band = 2 / sqrt(n)``.
+
+    The partial autocorrelations are computed from the series' autocorrelation
+    array on the same row, so the input is read once.
+    """
     t = time_column(df, time_col)
     ks = key_list(keys)
     one = not ks
     if one:
         df, ks = df.withColumn("__all", F.lit(1)), ["__all"]
-    wide = lagged_products(df, value_col, [value_col, *predictors], t, ks, max_lag)
-    wide = wide.withColumnRenamed(f"ccf_{value_col}", "acf")
-    # at most max_lag + 1 correlations per series: a bounded list
-    acfs = wide.groupBy(*ks).agg(F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("__s"))
-    acfs = acfs.select(*ks, F.transform("__s", lambda e: e["acf"]).alias("__r"))
-    acfs = acfs.select(*ks, pacf_from_array("__r").alias("__pacf"))
-    joined = wide.join(acfs, ks, "left")
-    out = joined.select(
+    preds = [value_col, *predictors]
+    wide, index = _lag_arrays(df, value_col, preds, t, ks, max_lag)
+    wide = wide.withColumn("__pacf", pacf_from_array("__a0"))
+    zipped = F.arrays_zip(
+        F.col("__a0").alias("acf"), F.col("__pacf").alias("pacf"), *[F.col(f"__a{index[p]}").alias(f"ccf_{p}") for p in predictors]
+    )
+    out = wide.select(*ks, "__n", F.posexplode(zipped).alias("lag", "__e"))
+    result = out.select(
         *ks,
-        "lag",
-        "acf",
-        F.element_at("__pacf", F.col("lag") + 1).alias("pacf"),
-        (F.lit(2.0) / F.sqrt(F.col("n").cast("double"))).alias("band"),
-        *[f"ccf_{p}" for p in predictors],
+        F.col("lag").cast("int").alias("lag"),
+        F.col("__e.acf").alias("acf"),
+        F.col("__e.pacf").alias("pacf"),
+        (F.lit(2.0) / F.sqrt(F.col("__n").cast("double"))).alias("band"),
+        *[F.col(f"__e.ccf_{p}").alias(f"ccf_{p}") for p in predictors],
     )
-    return out.drop("__all") if one else out
+    return result.drop("__all") if one else result
 
 
 def pacf_from_array(col_name: str) -> Column:

@@ -9,11 +9,13 @@ quadratic in ``d`` (Cramer's rule on the 3 x 3 normal equations).  With fewer
 than three positive weights the row keeps its own value.  An exactly quadratic
 series is returned unchanged.
 
-Plan: one window per series over its time-ordered rows gathers each row's
-neighbourhood - a sliding frame of at most ``2 * span - 1`` rows, so memory per
-row is bounded by the span, not the series - and the fit is computed from that
-small array with SQL higher-order functions, inside the JVM.  Only ``n`` rows
-per series are shuffled, never ``n * span``.
+Plan, all inside whole-stage code generation after one exchange by series:
+window functions at fixed offsets give each row its window ends and ``h``; a
+bounded sliding frame (at most ``2 * span - 1`` rows) gathers its neighbours;
+the neighbours are exploded and their weighted moments summed by an ordinary
+grouped aggregate on (series, row), which needs no further exchange because the
+rows are already partitioned by series.  Only ``n`` rows per series are
+shuffled, and memory per row is bounded by the span, not by the series.
 """
 
 from __future__ import annotations
@@ -43,35 +45,61 @@ def smooth_trend(
     one = not ks
     src = df.withColumn("__all", F.lit(1)) if one else df
     part = ["__all"] if one else ks
-    secs = epoch_seconds(F.col(t), dtype_of(df, t)).cast("double")
+    half = (span - 1) // 2
     ordered = Window.partitionBy(*part).orderBy(t)
     whole = Window.partitionBy(*part)
-    frame = ordered.rowsBetween(-(span - 1), span - 1)
+    secs = epoch_seconds(F.col(t), dtype_of(df, t)).cast("double")
     rows = src.withColumn("__s", secs).withColumn("__pos", F.row_number().over(ordered) - 1)
     rows = rows.withColumn("__n", F.count(F.lit(1)).over(whole))
-    rows = rows.withColumn(
-        "__nb", F.collect_list(F.struct(F.col("__pos").alias("p"), F.col("__s").alias("s"), F.col(value_col).cast("double").alias("y"))).over(frame)
-    )
-    q = f"least({span}, __n)"
-    half = f"cast(floor(({q} - 1) / 2) as int)"
-    start = f"least(greatest(__pos - {half}, 0), __n - {q})"
-    win = f"filter(__nb, e -> e.p >= {start} and e.p <= {start} + {q} - 1)"
-    rows = rows.withColumn("__w", F.expr(win))
-    rows = rows.withColumn("__h", F.expr("aggregate(__w, 0D, (m, e) -> greatest(m, abs(e.s - __s)))"))
-    pts = "transform(__w, e -> named_struct('u', try_divide(e.s - __s, __h), 'y', e.y))"
-    wts = f"transform({pts}, e -> named_struct('u', e.u, 'y', e.y, 'w', pow(1D - pow(abs(e.u), 3), 3)))"
-    rows = rows.withColumn("__pw", F.expr(wts))
 
-    def wsum(term: str):
-        return F.expr(f"aggregate(__pw, 0D, (a, e) -> a + e.w * {term})")
+    pos, n, s = F.col("__pos"), F.col("__n"), F.col("__s")
+
+    def time_at(k):
+        return F.max(F.when(pos == k, s)).over(whole)
 
-    s0, s1, s2, s3, s4 = (wsum(x) for x in ("1D", "e.u", "pow(e.u, 2)", "pow(e.u, 3)", "pow(e.u, 4)"))
-    t0, t1, t2 = (wsum(x) for x in ("e.y", "e.u * e.y", "pow(e.u, 2) * e.y"))
-    positive = F.expr("size(filter(__pw, e -> e.w > 0))")
+    # window ends: fixed offsets inside a long series, the series ends near them
+    short = n <= span
+    before = pos - half
+    start = F.when(short, F.lit(0)).otherwise(F.least(F.greatest(before, F.lit(0)), n - span))
+    first_s, last_s = F.min(s).over(whole), F.max(s).over(whole)
+    t_start = (
+        F.when(short | (before < 0), first_s).when(before > n - span, time_at(n - span)).otherwise(F.lag(s, half).over(ordered))
+    )
+    t_end = (
+        F.when(short, last_s)
+        .when(before < 0, time_at(F.lit(span - 1)))
+        .when(before > n - span, last_s)
+        .otherwise(F.lead(s, span - 1 - half).over(ordered))
+    )
+    rows = rows.withColumn("__start", start).withColumn("__h", F.greatest(s - t_start, t_end - s))
+    frame = ordered.rowsBetween(-(span - 1), span - 1)
+    neighbours = F.collect_list(F.struct(pos.alias("p"), s.alias("s"), F.col(value_col).cast("double").alias("y"))).over(frame)
+    rows = rows.withColumn("__nb", neighbours)
+
+    rest = [c for c in df.columns if c not in part]
+    q = F.least(F.lit(span), n)
+    pairs = rows.select(*part, "__pos", "__start", q.alias("__q"), "__s", "__h", *rest, F.explode("__nb").alias("__e"))
+    pairs = pairs.where((F.col("__e.p") >= F.col("__start")) & (F.col("__e.p") < F.col("__start") + F.col("__q")))
+    u = F.try_divide(F.col("__e.s") - F.col("__s"), F.col("__h"))
+    cube = F.abs(u) * F.abs(u) * F.abs(u)
+    pairs = pairs.withColumn("__u", u).withColumn("__w", (F.lit(1.0) - cube) * (F.lit(1.0) - cube) * (F.lit(1.0) - cube))
+    uu, ww, y = F.col("__u"), F.col("__w"), F.col("__e.y")
+    moments = pairs.groupBy(*part, "__pos").agg(
+        *[F.first(c).alias(c) for c in rest],
+        F.first("__h").alias("__h"),
+        F.sum(ww).alias("s0"),
+        F.sum(ww * uu).alias("s1"),
+        F.sum(ww * uu * uu).alias("s2"),
+        F.sum(ww * uu * uu * uu).alias("s3"),
+        F.sum(ww * uu * uu * uu * uu).alias("s4"),
+        F.sum(ww * y).alias("t0"),
+        F.sum(ww * uu * y).alias("t1"),
+        F.sum(ww * uu * uu * y).alias("t2"),
+        F.count_if(ww > 0).alias("np"),
+    )
+    s0, s1, s2, s3, s4, t0, t1, t2 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2"))
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
     num = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
-    fit = F.try_divide(num, det)
-    own = F.col(value_col).cast("double")
-    value = F.when((F.col("__h") > 0) & (positive >= 3) & fit.isNotNull(), fit).otherwise(own)
-    out = rows.withColumn(out_col, value)
-    return out.select(*df.columns, out_col)
+    fit = F.when((F.col("__h") > 0) & (F.col("np") >= 3), F.try_divide(num, det))
+    value = F.coalesce(fit, F.col(value_col).cast("double"))
+    return moments.select(*df.columns, value.alias(out_col))

@@ -31,7 +31,7 @@ from kairos.functions.scalars import parse_hour
 from kairos.operators.latest import latest_per_key
 from kairos.plans.members import VERSION_ORDER, rejection_reason, normalized_email, normalized_status
 from kairos.session import checkpoint_root
-from kairos.sources.schemas import SCHEMAS, OPTIN_MEMBERS, WEB_HOURS
+from kairos.sources.schemas import OPTIN_MEMBERS, SCHEMAS
 from kairos.sources.tables import table_path
 
 FILES_PER_BATCH = 1
@@ -161,43 +161,47 @@ def _winning_hours(rows: pd.DataFrame) -> pd.DataFrame:
     return best.drop(columns=[f"__has_{c}" for c in _ORDER])
 
 
-def _update_day(key, batches, state):
-    """Merge a day's new hour rows into its state (at most 24 winning hours) and emit its sums."""
-    property_id, day = key
-    parts = [b for b in batches]
+def _update_month(key, batches, state):
+    """Merge a month's new hour rows into its state (at most 744 winning hours) and emit its daily sums."""
+    property_id, _month = key
+    parts = list(batches)
     if state.exists:
         saved = pd.DataFrame(json.loads(state.get[0]))
         if len(saved):
             saved["extracted_at"] = pd.to_datetime(saved["extracted_at"])
             saved["hour"] = pd.to_datetime(saved["hour"])
-        parts.insert(0, saved)
+            parts.insert(0, saved)
     rows = pd.concat([p[["hour", "extracted_at", *MEASURES]] for p in parts if len(p)], ignore_index=True)
     for m in MEASURES:
         rows[m] = rows[m].astype("Int64")
     best = _winning_hours(rows)
-    keep = best.astype(object).where(best.notna(), None)
-    state.update((json.dumps({c: [None if v is None else str(v) if c in ("hour", "extracted_at") else int(v) for v in keep[c]] for c in keep.columns}),))
-    out = {"property_id": [property_id], "dateHour": [pd.Timestamp(day)]}
+    saved = {
+        "hour": best["hour"].astype(str).tolist(),
+        "extracted_at": best["extracted_at"].astype(str).tolist(),
+        **{m: [None if pd.isna(v) else int(v) for v in best[m]] for m in MEASURES},
+    }
+    state.update((json.dumps(saved),))
+    days = best.assign(dateHour=best["hour"].dt.normalize()).groupby("dateHour", sort=True)
+    sums = days[list(MEASURES)].sum(min_count=1).reset_index()
+    sums.insert(0, "property_id", property_id)
     for m in MEASURES:
-        values = best[m].dropna()
-        out[m] = [int(values.sum()) if len(values) else None]
-    frame = pd.DataFrame(out)
-    for m in MEASURES:
-        frame[m] = frame[m].astype("Int64")
-    yield frame
+        sums[m] = sums[m].astype("Int64")
+    yield sums[["property_id", "dateHour", *MEASURES]]
 
 
 def traffic_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic sums per site maintained from the hourly export read as a stream.
 
-    State per (site, day): that day's winning extract of each hour, at most 24
-    small rows, so a re-extracted hour arriving late revises its day's sums.
+    State per (site, calendar month): that month's winning extract of each hour,
+    at most 744 small rows, so a re-extracted hour arriving late revises its
+    day's sums.  Keying the state by month keeps it bounded while calling the
+    Python merge once per changed site-month rather than once per site-day.
     """
     raw = export_stream(spark, data_dir, "web_hours")
     hours = raw.withColumn("hour", parse_hour(F.col("dateHour"))).where(F.col("hour").isNotNull())
-    hours = hours.select("property_id", F.to_date("hour").alias("day"), "hour", "extracted_at", *MEASURES)
-    days = hours.groupBy("property_id", "day").applyInPandasWithState(
-        _update_day, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.NoTimeout
+    hours = hours.select("property_id", F.trunc(F.to_date("hour"), "month").alias("month"), "hour", "extracted_at", *MEASURES)
+    days = hours.groupBy("property_id", "month").applyInPandasWithState(
+        _update_month, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.NoTimeout
     )
     folder = stream_folder(spark, "traffic_daily", data_dir)
     log = read_changelog(spark, run_to_changelog(days, folder), _DAY_OUT)
