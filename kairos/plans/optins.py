@@ -8,7 +8,7 @@ evenly; the per-day count that follows is a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kairos.functions.periods import add_period, shift_date
@@ -179,3 +179,31 @@ def optins_daily_acf_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
 def optins_trend_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's padded daily opt-ins with a local quadratic trend."""
     return smooth_trend(optins_daily_series(spark, data_dir), "optins", "optin_time", ["list_id"])
+
+
+PEAK_DAYS = 3
+
+
+def optins_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct opt-ins per list, country and calendar month; country codes trimmed and upper-cased.
+
+    Rows without a country count under a NULL country, so monthly totals per list
+    stay whole.
+    """
+    raw = members(spark, data_dir).where(F.col("optin_time").isNotNull())
+    rows = raw.select("list_id", F.upper(F.trim(F.col("cc"))).alias("cc"), "member_id", "optin_time").distinct()
+    monthly = summarise_by_time(rows, {"optins": F.count(F.lit(1))}, "optin_time", "month", ["list_id", "cc"])
+    return monthly.withColumnRenamed("optin_time", "month").select("list_id", "cc", "month", "optins")
+
+
+def optins_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list's three busiest opt-in days (ties to the earlier day), with the day's share of the list's opt-ins.
+
+    A top-k report over the daily counts: the ranking window runs per list over
+    at most one row per calendar day.
+    """
+    daily = daily_optin_counts(members(spark, data_dir))
+    per_list = Window.partitionBy("list_id")
+    ranked = daily.withColumn("rank", F.row_number().over(per_list.orderBy(F.col("optins").desc(), F.col("optin_time"))))
+    ranked = ranked.withColumn("share", F.col("optins") / F.sum("optins").over(per_list))
+    return ranked.where(F.col("rank") <= PEAK_DAYS).select("list_id", F.col("rank").cast("int").alias("rank"), "optin_time", "optins", "share")

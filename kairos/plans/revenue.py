@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kairos.functions.periods import floor_time
 from kairos.functions.scalars import nan_to_null
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import lagged_products
 from kairos.operators.holidays import nyse_holidays, year_span
 from kairos.operators.join import join_by_time
 from kairos.operators.latest import latest_per_key, merge_latest
-from kairos.operators.pad import pad_by_time
+from kairos.operators.pad import pad_by_time, time_spine
 from kairos.operators.reshape import pivot_longer
 from kairos.operators.window import mutate_by_time
 from kairos.plans.traffic import MEASURES, daily_traffic_series, kept_hours, web_hours
@@ -59,22 +60,23 @@ def daily_spread(kept: DataFrame) -> DataFrame:
     """Daily revenue: each day carries its week's total divided by 7, 0 for an empty week.
 
     Days run from the first day of the month of each site's first week to its
-    last week label; the last week keeps only its days up to that label.
+    last week label; the last week keeps only its days up to that label.  Plan:
+    weekly sums and per-site bounds are two aggregates of the kept weeks, the
+    days come from a generated spine, and one equi-join on (site, week) spreads
+    the totals.
     """
     rows = kept.select("property_id", "purchased_at", "revenue")
-    first = rows.groupBy("property_id").agg(F.min("purchased_at").alias("__first"))
-    month_starts = first.select("property_id", F.trunc("__first", "month").alias("purchased_at"), F.lit(None).cast("double").alias("revenue"))
-    # a month-start marker row makes padding start there; it carries no revenue
-    anchored = rows.unionByName(month_starts.join(rows.select("property_id", "purchased_at"), ["property_id", "purchased_at"], "left_anti"))
-    padded = pad_by_time(anchored, "purchased_at", "day", ["property_id"])
-    spread = mutate_by_time(
-        padded,
-        {"__spread": F.coalesce(F.sum("revenue"), F.lit(0.0)) / F.lit(7.0)},
-        "purchased_at",
-        "1 week",
-        ["property_id"],
+    dtype = rows.schema["purchased_at"].dataType
+    weekly = rows.groupBy(
+        F.col("property_id").alias("__site"), floor_time(F.col("purchased_at"), "1 week", dtype).alias("__week")
+    ).agg(F.sum("revenue").alias("__total"))
+    bounds = rows.groupBy("property_id").agg(
+        F.trunc(F.min("purchased_at"), "month").alias("__lo"), F.max("purchased_at").alias("__hi")
     )
-    return spread.select("property_id", "purchased_at", F.col("__spread").alias("revenue"))
+    days = time_spine(bounds, ["property_id"], F.col("__lo"), F.col("__hi"), "day", dtype, "purchased_at")
+    week = floor_time(F.col("purchased_at"), "1 week", dtype)
+    joined = days.join(weekly, (F.col("property_id") == F.col("__site")) & (week == F.col("__week")), "left")
+    return joined.select("property_id", "purchased_at", (F.coalesce(F.col("__total"), F.lit(0.0)) / F.lit(7.0)).alias("revenue"))
 
 
 # ---------------------------------------------------------------------------
