@@ -17,32 +17,70 @@ from pyspark.sql import functions as F
 
 from kairos.functions.scalars import time_as_number, weekday_number
 from kairos.operators._common import dtype_of, key_list, time_column
+from kairos.operators.index import future_frame
 
 
-def trend_fit(df: DataFrame, value_col: str, time_col: str | None = None, keys: "str | Iterable[str] | None" = ()) -> DataFrame:
-    """``(keys, weekday, n, mean_t, mean_y, slope)`` fitted on rows with a non-null value.
+def weekday_moments(df: DataFrame, value_col: str, time_col: str, keys: list[str]) -> DataFrame:
+    """Per (keys, weekday): fit moments over rows with a value, and the latest time over all rows.
 
-    ``t`` is seconds since 1970-01-01 and ``weekday`` runs from 1 (Sunday) to 7.
-    The slope is shared by a series' weekdays and NULL when ``sum Sxx`` is 0.
+    One partial aggregate; ``__last`` lets a forecast find each series' end
+    without another pass over the history.
     """
-    t = time_column(df, time_col)
-    ks = key_list(keys)
-    tt = time_as_number(F.col(t), dtype_of(df, t))
-    rows = df.where(F.col(value_col).isNotNull() & F.col(t).isNotNull()).select(
-        *ks, weekday_number(F.col(t)).alias("weekday"), tt.alias("__t"), F.col(value_col).cast("double").alias("__y")
+    tt = time_as_number(F.col(time_col), dtype_of(df, time_col))
+    y = F.col(value_col).cast("double")
+    rows = df.where(F.col(time_col).isNotNull()).select(
+        *keys, weekday_number(F.col(time_col)).alias("weekday"), F.col(time_col).alias("__time"),
+        F.when(y.isNotNull(), tt).alias("__t"), y.alias("__y"),
     )
-    per_day = rows.groupBy(*ks, "weekday").agg(
-        F.count(F.lit(1)).alias("n"),
+    per_day = rows.groupBy(*keys, "weekday").agg(
+        F.count("__y").alias("n"),
         F.avg("__t").alias("mean_t"),
         F.avg("__y").alias("mean_y"),
         F.regr_sxx("__y", "__t").alias("__sxx"),
         F.regr_sxy("__y", "__t").alias("__sxy"),
+        F.max("__time").alias("__last"),
     )
     # at most seven rows per series: the pooled slope is a window over tiny groups
-    w = Window.partitionBy(*ks) if ks else Window.partitionBy(F.lit(1))
-    slope = F.try_divide(F.sum("__sxy").over(w), F.sum("__sxx").over(w))
-    fitted = per_day.withColumn("slope", F.when(F.sum("__sxx").over(w) != 0, slope))
-    return fitted.select(*ks, "weekday", "n", "mean_t", "mean_y", "slope")
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(1))
+    fitted = per_day.withColumn("slope", F.when(F.sum("__sxx").over(w) != 0, F.try_divide(F.sum("__sxy").over(w), F.sum("__sxx").over(w))))
+    return fitted.withColumn("__last", F.max("__last").over(w))
+
+
+def trend_fit(df: DataFrame, value_col: str, time_col: str | None = None, keys: "str | Iterable[str] | None" = ()) -> DataFrame:
+    """``(keys, weekday, n, mean_t, mean_y, slope)`` fitted on rows with a non-null value.
+
+    ``t`` is seconds since 1970-01-01 and ``weekday`` runs from 1 (Sunday) to 7.
+    The slope is shared by a series' weekdays and NULL when ``sum Sxx`` is 0.
+    """
+    t = time_column(df, time_col)
+    ks = key_list(keys)
+    moments = weekday_moments(df, value_col, t, ks)
+    return moments.where(F.col("n") > 0).select(*ks, "weekday", "n", "mean_t", "mean_y", "slope")
+
+
+def forecast(
+    history: DataFrame,
+    value_col: str,
+    time_col: str | None = None,
+    keys: "str | Iterable[str] | None" = (),
+    horizon: str = "2 months",
+    by: str = "day",
+    type_col: str = "type",
+) -> DataFrame:
+    """History as ``actual`` and a trend-plus-weekday forecast after each series' end as ``prediction``.
+
+    The model and each series' last time come from one aggregate of the
+    history; future times are generated from that small table and scored by an
+    equi-join on (keys, weekday).
+    """
+    t = time_column(history, time_col)
+    ks = key_list(keys)
+    moments = weekday_moments(history, value_col, t, ks)
+    model = moments.where(F.col("n") > 0)
+    ends = moments.groupBy(*ks).agg(F.max("__last").alias(t))
+    future = future_frame(ends, t, ks, horizon, by=by)
+    scored = trend_predict(future, model, t, ks)
+    return actual_and_forecast(history, value_col, scored, "prediction", t, ks, type_col)
 
 
 def trend_predict(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from kairos.functions.periods import add_period, shift_date
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf
-from kairos.operators.forecast import actual_and_forecast, trend_fit, trend_predict
-from kairos.operators.index import future_frame, index_from_bounds
+from kairos.operators.forecast import forecast
+from kairos.operators.index import index_from_bounds
 from kairos.operators.latest import latest_per_key
 from kairos.operators.pad import pad_by_time
 from kairos.operators.reshape import filter_by_time
@@ -80,7 +80,8 @@ def optins_daily_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optins_rating_weekly_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly opt-ins per list and current rating, empty weeks inside a series as 0."""
-    current = member_versions(members(spark, data_dir), ("last_changed", "status", "member_rating"))
+    raw = members(spark, data_dir).select("member_id", "last_changed", "status", "member_rating", "list_id", "optin_time")
+    current = member_versions(raw, ("last_changed", "status", "member_rating"))
     weekly = summarise_by_time(
         current.select("list_id", "member_rating", "optin_time"),
         {"optins": F.count(F.lit(1))},
@@ -100,7 +101,8 @@ def confirmations_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsubscribes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currently unsubscribed members per list and month of their unsubscribe day."""
-    raw = members(spark, data_dir).withColumn("status", normalized_status(F.col("status")))
+    raw = members(spark, data_dir).select("member_id", "last_changed", "status", "member_rating", "list_id", "unsub_time")
+    raw = raw.withColumn("status", normalized_status(F.col("status")))
     current = latest_per_key(raw, ["member_id"], ("last_changed", "status", "member_rating"))
     gone = current.where((F.col("status") == "unsubscribed") & F.col("unsub_time").isNotNull())
     monthly = summarise_by_time(
@@ -164,11 +166,7 @@ def optin_date_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optins_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily opt-ins per list with a two-month trend-plus-weekday forecast after them."""
-    history = optins_daily_series(spark, data_dir)
-    model = trend_fit(history, "optins", "optin_time", ["list_id"])
-    future = future_frame(history, "optin_time", ["list_id"], FORECAST_HORIZON, by="day")
-    scored = trend_predict(future, model, "optin_time", ["list_id"])
-    return actual_and_forecast(history, "optins", scored, "prediction", "optin_time", ["list_id"])
+    return forecast(optins_daily_series(spark, data_dir), "optins", "optin_time", ["list_id"], FORECAST_HORIZON)
 
 
 def optins_daily_acf_pacf(spark: SparkSession, data_dir: str) -> DataFrame:

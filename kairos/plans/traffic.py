@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from kairos.functions.scalars import log1p, parse_hour
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf, lagged_products
-from kairos.operators.forecast import actual_and_forecast, trend_fit, trend_predict
+from kairos.operators.forecast import forecast, trend_fit
 from kairos.operators.holidays import holiday_features, nyse_holidays, year_span
 from kairos.operators.index import future_frame
 from kairos.operators.join import join_by_time
@@ -204,11 +204,7 @@ def pageviews_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageviews_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views per site with a two-month forecast after them."""
-    history = daily_traffic_series(spark, data_dir)
-    model = trend_fit(history, "pageViews", "dateHour", ["property_id"])
-    future = future_frame(history.select("property_id", "dateHour"), "dateHour", ["property_id"], FORECAST_HORIZON, by="day")
-    scored = trend_predict(future, model, "dateHour", ["property_id"])
-    return actual_and_forecast(history, "pageViews", scored, "prediction", "dateHour", ["property_id"])
+    return forecast(daily_traffic_series(spark, data_dir), "pageViews", "dateHour", ["property_id"], FORECAST_HORIZON)
 
 
 def holiday_signature_features(spark: SparkSession, data_dir: str) -> DataFrame:
