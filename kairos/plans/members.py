@@ -131,10 +131,12 @@ def member_export_missing_profile(spark: SparkSession, data_dir: str) -> DataFra
 def write_member_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the validated members, the quarantine and the current-members table.
 
-    Each goes to its own folder under ``out_dir``: ``members``, ``quarantine``
-    and ``current``.  Overwriting makes a re-run after a stop give the same folders.
+    Each goes to its own new folder under ``out_dir``: ``members``, ``quarantine``
+    and ``current``.  Existing folders are never replaced; write a new run to a
+    new ``out_dir``, and use :func:`merge_members` to fold a later export into a
+    current table.
     """
     raw = members(spark, data_dir)
-    load_members(raw).write.mode("overwrite").parquet(f"{out_dir}/members")
-    quarantined_members(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    current_members(valid_members(raw)).write.mode("overwrite").parquet(f"{out_dir}/current")
+    load_members(raw).write.mode("errorifexists").parquet(f"{out_dir}/members")
+    quarantined_members(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    current_members(valid_members(raw)).write.mode("errorifexists").parquet(f"{out_dir}/current")
