@@ -42,11 +42,3 @@ def named_columns(exprs: "Mapping[str, Column] | Sequence[Column]") -> list[Colu
 
 def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition on same-named columns where NULL equals NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

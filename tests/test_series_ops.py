@@ -135,3 +135,21 @@ def test_select_by_pattern(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], "a long, pageViews long, organicSearches long, sessions long")
     assert select_by_pattern(df, "pageViews", "sessions").columns == ["pageViews", "organicSearches", "sessions"]
     assert select_by_pattern(df, contains="s").columns == ["pageViews", "organicSearches", "sessions"]
+
+
+def test_small_column_helpers(spark):
+    from kairos.functions.periods import subtract_period
+    from kairos.functions.scalars import nan_to_null, weekday_label, weekday_number
+    from kairos.operators.index import time_index
+    from kairos.operators.reshape import add_constant, column_range, mutate_across
+
+    df = spark.createDataFrame([(1, D(2024, 3, 10), 4.0, float("nan"))], "k long, d date, a double, b double")
+    assert column_range(df, "d", "a") == ["d", "a"]
+    assert add_constant(df, "type", "actual").first().type == "actual"
+    row = mutate_across(df, ["a", "b"], nan_to_null).first()
+    assert row.a == 4.0 and row.b is None
+    assert time_index(df, keys=["k"]).columns == ["k", "d"]
+    out = df.select(
+        weekday_label(F.col("d")).alias("w"), weekday_number(F.col("d")).alias("n"), subtract_period(F.col("d"), "day", df.schema["d"].dataType).alias("p")
+    ).first()
+    assert (out.w, out.n, out.p) == ("Sun", 1, D(2024, 3, 9))
