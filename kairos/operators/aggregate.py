@@ -39,5 +39,5 @@ def summarise_by_time(
 
 
 def strict(agg: Column, value: Column) -> Column:
-    """An aggregate that is NULL when any input value is NULL, as in R's default."""
+    """An aggregate that is NULL when any input value is NULL (strict missing-value propagation)."""
     return F.when(F.count(value) == F.count(F.lit(1)), agg)
