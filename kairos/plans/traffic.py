@@ -74,6 +74,7 @@ def daily_traffic(kept: DataFrame, by: str = "day") -> DataFrame:
 
 
 def daily_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic sums per site from the kept hours."""
     return daily_traffic(kept_hours(web_hours(spark, data_dir)))
 
 
