@@ -205,3 +205,8 @@ def optins_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = daily.withColumn("rank", F.row_number().over(per_list.orderBy(F.col("optins").desc(), F.col("optin_time"))))
     ranked = ranked.withColumn("share", F.col("optins") / F.sum("optins").over(per_list))
     return ranked.where(F.col("rank") <= PEAK_DAYS).select("list_id", F.col("rank").cast("int").alias("rank"), "optin_time", "optins", "share")
+
+
+def optins_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct opt-ins per list and day, only days with opt-ins (no padding)."""
+    return daily_optin_counts(members(spark, data_dir))

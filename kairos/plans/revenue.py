@@ -183,3 +183,18 @@ def nyse_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """NYSE holidays of every year spanned by the weekly revenue data."""
     years = year_span(weekly_revenue(spark, data_dir).select("purchased_at"), "purchased_at")
     return nyse_holidays(years)
+
+
+def revenue_daily_upsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept weekly revenue on a daily grid per site from the first day of its first month; inserted days are NULL."""
+    kept = kept_weeks(weekly_revenue(spark, data_dir)).select("property_id", "purchased_at", "revenue")
+    first = kept.groupBy("property_id").agg(F.trunc(F.min("purchased_at"), "month").alias("purchased_at"))
+    starts = first.join(kept.select("property_id", "purchased_at"), ["property_id", "purchased_at"], "left_anti")
+    anchored = kept.unionByName(starts.withColumn("revenue", F.lit(None).cast("double")))
+    return pad_by_time(anchored, "purchased_at", "day", ["property_id"])
+
+
+def revenue_with_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept week with its site's mean revenue over the same calendar month."""
+    kept = kept_weeks(weekly_revenue(spark, data_dir)).select("property_id", "purchased_at", "revenue")
+    return mutate_by_time(kept, {"revenue_mean": F.avg("revenue")}, "purchased_at", "month", ["property_id"])

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kairos.functions.scalars import log1p, parse_hour
+from kairos.functions.scalars import log1p, parse_hour, time_as_number, weekday_label, weekday_number
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf, lagged_products
-from kairos.operators.forecast import forecast, trend_fit
+from kairos.operators.forecast import forecast, trend_fit, trend_predict
 from kairos.operators.holidays import holiday_features, nyse_holidays, year_span
 from kairos.operators.index import future_frame
 from kairos.operators.join import join_by_time
 from kairos.operators.latest import latest_per_key, merge_latest
 from kairos.operators.pad import pad_by_time, series_bounds, time_spine
 from kairos.operators.profile import missing_profile
-from kairos.operators.reshape import mutate_across, pivot_longer
+from kairos.operators.reshape import add_constant, column_range, mutate_across, pivot_longer
 from kairos.operators.smooth import smooth_trend
 from kairos.operators.window import standardize
 from kairos.plans.optins import daily_optin_series
@@ -237,3 +237,41 @@ def custom_expression_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "hours": F.count(F.lit(1)),
     }
     return summarise_by_time(kept, aggs, "hour", "1 week", ["property_id"]).withColumnRenamed("hour", "week")
+
+
+def pageviews_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view history of each site: site, day and page views only."""
+    return daily_traffic_series(spark, data_dir).select("property_id", "dateHour", "pageViews")
+
+
+def traffic_measure_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic keyed by site and day with the measure columns picked by position range."""
+    daily = daily_traffic_series(spark, data_dir)
+    return daily.select("property_id", "dateHour", *column_range(daily, "pageViews", "sessions"))
+
+
+def pageviews_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view history tagged with a constant ``type`` of 'actual', ready to append forecasts to."""
+    return add_constant(pageviews_history(spark, data_dir), "type", "actual")
+
+
+def traffic_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic with the regressors of the trend model: epoch seconds, weekday number and label."""
+    daily = daily_traffic_series(spark, data_dir)
+    day = F.col("dateHour")
+    return daily.select(
+        "property_id",
+        "dateHour",
+        "pageViews",
+        time_as_number(day).alias("t"),
+        weekday_number(day).alias("weekday"),
+        weekday_label(day).alias("weekday_label"),
+    )
+
+
+def pageviews_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend-plus-weekday page-view predictions for the two months after each site's last day."""
+    history = daily_traffic_series(spark, data_dir)
+    future = future_frame(history.select("property_id", "dateHour"), "dateHour", ["property_id"], FORECAST_HORIZON, by="day")
+    model = trend_fit(history, "pageViews", "dateHour", ["property_id"])
+    return trend_predict(future, model, "dateHour", ["property_id"])
