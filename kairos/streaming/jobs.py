@@ -38,10 +38,15 @@ FILES_PER_BATCH = 1
 MEASURES = ("pageViews", "organicSearches", "sessions")
 
 
+# Version of each stream's state layout; a change to a stream's query that makes
+# old checkpoints unreadable bumps its version, so it starts a fresh folder.
+STATE_VERSIONS = {"member_current": 1, "optins_daily": 1, "traffic_daily": 2}
+
+
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder of a job's checkpoint and changelog for one source."""
+    """Stable folder of a job's checkpoint and changelog for one source and state version."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "streams", job, tag)
+    return os.path.join(checkpoint_root(spark), "streams", job, f"v{STATE_VERSIONS[job]}", tag)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
