@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kairos.functions.periods import add_period, shift_date
+from kairos.functions.periods import add_period, literal, partial_bounds, shift_date
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf
 from kairos.operators.forecast import forecast
 from kairos.operators.index import index_from_bounds
 from kairos.operators.latest import latest_per_key
-from kairos.operators.pad import pad_by_time
-from kairos.operators.reshape import filter_by_time
+from kairos.operators.pad import pad_by_time, series_bounds, time_spine
 from kairos.operators.smooth import smooth_trend
 from kairos.operators.window import mutate_by_time
 from kairos.plans.members import members, normalized_status
@@ -46,6 +45,30 @@ def daily_optin_series(raw: DataFrame, start: str | None = None) -> DataFrame:
     return pad_by_time(daily_optin_counts(raw), "optin_time", "day", ["list_id"], pad_value=0, start=start)
 
 
+def daily_optin_slice(raw: DataFrame, start=None, end=None) -> DataFrame:
+    """The padded daily opt-in series restricted to ``[start, end]`` (partial dates), computed from the slice.
+
+    Equal to slicing the full padded series, but only rows inside the slice are
+    de-duplicated and counted: the slice filter reaches the Parquet scan, and the
+    lists' first and last days come from a narrow partial min/max aggregate.
+    The grid is each list's own span clipped to the slice.
+    """
+    dtype = raw.schema["optin_time"].dataType
+    lo, hi = partial_bounds(start, end)
+    in_slice = F.lit(True)
+    if lo is not None:
+        in_slice = in_slice & (F.col("optin_time") >= literal(lo, dtype))
+    if hi is not None:
+        in_slice = in_slice & (F.col("optin_time") < literal(hi, dtype))
+    counts = daily_optin_counts(raw.where(in_slice))
+    bounds = series_bounds(raw.select("list_id", "optin_time"), "optin_time", ["list_id"])
+    first = F.greatest(F.col("__lo"), literal(lo, dtype)) if lo is not None else F.col("__lo")
+    last = F.least(F.col("__hi"), F.date_sub(literal(hi, dtype), 1)) if hi is not None else F.col("__hi")
+    days = time_spine(bounds, ["list_id"], first, last, "day", dtype, "optin_time")
+    joined = days.join(counts, ["list_id", "optin_time"], "left")
+    return joined.select("list_id", "optin_time", F.coalesce(F.col("optins"), F.lit(0)).cast("long").alias("optins"))
+
+
 def member_versions(raw: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """The latest row of each member among rows with an opt-in day, by ``order``."""
     rows = raw.where(F.col("optin_time").isNotNull()).withColumn("status", normalized_status(F.col("status")))
@@ -118,18 +141,18 @@ def optins_padded_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optins_after_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded daily series from the day after the promotion burst onward."""
-    return filter_by_time(optins_daily_series(spark, data_dir), start=SPIKE_NEXT_DAY)
+    return daily_optin_slice(members(spark, data_dir), start=SPIKE_NEXT_DAY)
 
 
 def optins_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded daily series during December 2023."""
-    return filter_by_time(optins_daily_series(spark, data_dir), start=ONE_MONTH, end=ONE_MONTH)
+    return daily_optin_slice(members(spark, data_dir), start=ONE_MONTH, end=ONE_MONTH)
 
 
 def optins_month_plus_six_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded daily series from October 2023 to six weeks after its first day."""
     end = shift_date(SLICE_START, SLICE_LENGTH)
-    return filter_by_time(optins_daily_series(spark, data_dir), start=SLICE_START, end=end.isoformat())
+    return daily_optin_slice(members(spark, data_dir), start=SLICE_START, end=end.isoformat())
 
 
 def optins_quarter_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:

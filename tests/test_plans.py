@@ -87,3 +87,9 @@ def test_null_times_form_their_own_bucket_and_get_no_spine(spark):
     assert buckets[None] == 1.0
     padded = pad_by_time(df, "d", keys=["k"], pad_value=0)
     assert padded.count() == 4 and padded.where("d IS NULL").count() == 1
+
+
+def test_slices_push_their_bounds_into_the_scan(spark, data_root):
+    df = optins.optins_one_month(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "GreaterThanOrEqual(optin_time,2023-12-01)" in plan and "LessThan(optin_time,2024-01-01)" in plan
