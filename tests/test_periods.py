@@ -95,3 +95,22 @@ def test_parse_hour_forms(spark):
     got = [r[0] for r in df.select(parse_hour(F.col("s"))).collect()]
     h = dt.datetime(2019, 5, 8, 13)
     assert got == [h, h, h, None, None, None, None, None, None]
+
+
+def test_zoned_timestamps_bucket_by_session_wall_clock(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 03:30:00",), ("2024-11-03 01:30:00",)], "s string").select(
+            F.to_timestamp("s").alias("t")
+        )
+        out = df.select(
+            F.date_format(bucket(F.col("t"), "hour", T.TimestampType()), "yyyy-MM-dd HH:mm").alias("h"),
+            F.date_format(bucket(F.col("t"), "month", T.TimestampType()), "yyyy-MM-dd HH:mm").alias("m"),
+            F.date_format(add_period(F.col("t"), "day", T.TimestampType()), "yyyy-MM-dd HH:mm").alias("d"),
+        ).collect()
+        assert [tuple(r) for r in out] == [
+            ("2024-03-10 03:00", "2024-03-01 00:00", "2024-03-11 03:30"),
+            ("2024-11-03 01:00", "2024-11-01 00:00", "2024-11-04 01:30"),
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
