@@ -281,8 +281,7 @@ def round_time(c: Column, by: "str | Period", dtype: T.DataType, week_start: str
 def bucket(c: Column, by: "str | Period", dtype: T.DataType, mode: str = "floor", week_start: str = "sunday") -> Column:
     """Bucket label of a time column: ``floor``, ``ceiling``, ``round`` or ``end``.
 
-    ``end`` is the bucket's last day (dates) or last instant minus nothing finer than
-    a day: the ceiling minus one day, so a calendar month gives its last day.
+    ``end`` is the ceiling minus one day: for a calendar month, its last day.
     """
     if mode == "floor":
         return floor_time(c, by, dtype, week_start)
