@@ -11,33 +11,34 @@ from pyspark.sql import types as T
 
 from kairos.functions.periods import epoch_seconds
 
-# Accepted hour texts: compact yyyyMMddHH or separated yyyy-MM-dd-HH.
-HOUR_PATTERN = r"^(\d{4})-?(\d{2})-?(\d{2})-?(\d{2})$"
-
-
-def _hour_parts(text: Column) -> Column:
-    t = F.trim(text)
-    compact = t.rlike(r"^\d{10}$")
-    dashed = t.rlike(r"^\d{4}-\d{2}-\d{2}-\d{2}$")
-    return t, compact | dashed
-
-
 def parse_hour(text: Column) -> Column:
     """Parse hour text (``2019050813`` or ``2019-05-08-13``) to a timestamp without time zone.
 
     Surrounding blanks are ignored.  Anything else, and impossible times such as
-    February 30 or hour 24, give NULL.
+    February 30 or hour 24, give NULL.  The form is checked by length and by
+    deleting the ASCII digits (what remains must be nothing or three dashes in
+    place), which is much cheaper per row than a regular expression; fields are
+    then read at fixed positions.
     """
-    t, ok = _hour_parts(text)
-    digits = F.regexp_replace(t, "-", "")
+    t = F.trim(text)
+    size = F.length(t)
+    rest = F.translate(t, "0123456789", "")
+    compact = (size == 10) & (rest == "")
+    dashed = (
+        (size == 13)
+        & (rest == "---")
+        & (F.substring(t, 5, 1) == "-")
+        & (F.substring(t, 8, 1) == "-")
+        & (F.substring(t, 11, 1) == "-")
+    )
 
-    def part(a: int, b: int) -> Column:
-        return F.substring(digits, a, b).cast("int")
+    def field(compact_at: int, dashed_at: int, width: int) -> Column:
+        return F.when(dashed, F.substring(t, dashed_at, width)).otherwise(F.substring(t, compact_at, width)).cast("int")
 
     stamp = F.try_make_timestamp_ntz(
-        part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0).cast("decimal(8,6)")
+        field(1, 1, 4), field(5, 6, 2), field(7, 9, 2), field(9, 12, 2), F.lit(0), F.lit(0).cast("decimal(8,6)")
     )
-    return F.when(ok, stamp)
+    return F.when(compact | dashed, stamp)
 
 
 def log1p(c: Column) -> Column:

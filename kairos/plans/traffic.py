@@ -48,9 +48,14 @@ def parsed_hours(raw: DataFrame) -> DataFrame:
 
 
 def kept_hours(raw: DataFrame) -> DataFrame:
-    """One row per (property_id, hour): the winning extract, measures as given."""
-    rows = parsed_hours(raw).where(F.col("hour").isNotNull())
-    rows = rows.select("property_id", "hour", *MEASURES, "extracted_at")
+    """One row per (property_id, hour): the winning extract, measures as given.
+
+    The parsed hour is produced by a generator: a filter on a generated column
+    stays above it, so the parse runs once per row instead of being copied into
+    the pushed-down NULL filter as well.
+    """
+    hour = F.explode(F.array(parse_hour(F.col("dateHour")))).alias("hour")
+    rows = raw.select("property_id", hour, *MEASURES, "extracted_at").where(F.col("hour").isNotNull())
     return latest_per_key(rows, ["property_id", "hour"], HOUR_ORDER)
 
 
