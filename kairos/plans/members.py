@@ -119,8 +119,8 @@ def member_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF
 
 def list_subscriber_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current members per audience list and status."""
-    current = current_members(valid_members(members(spark, data_dir)))
-    return subscriber_counts(current, read_table(spark, data_dir, "audiences"))
+    valid = valid_members(members(spark, data_dir)).select("member_id", *VERSION_ORDER, "list_id")
+    return subscriber_counts(current_members(valid), read_table(spark, data_dir, "audiences"))
 
 
 def member_export_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
