@@ -176,9 +176,13 @@ def _update_month(key, batches, state):
             saved["extracted_at"] = pd.to_datetime(saved["extracted_at"])
             saved["hour"] = pd.to_datetime(saved["hour"])
             parts.insert(0, saved)
-    rows = pd.concat([p[["hour", "extracted_at", *MEASURES]] for p in parts if len(p)], ignore_index=True)
-    for m in MEASURES:
-        rows[m] = rows[m].astype("Int64")
+    typed = []
+    for part in parts:
+        if len(part):
+            frame = part[["hour", "extracted_at", *MEASURES]].copy()
+            frame[list(MEASURES)] = frame[list(MEASURES)].astype("Int64")
+            typed.append(frame)
+    rows = pd.concat(typed, ignore_index=True)
     best = _winning_hours(rows)
     saved = {
         "hour": best["hour"].astype(str).tolist(),
