@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kairos.functions.scalars import time_as_number, weekday_number
 from kairos.operators._common import dtype_of, key_list, time_column
-from kairos.operators.index import future_frame
+from kairos.functions.periods import add_period, steps_between
 
 
 def weekday_moments(df: DataFrame, value_col: str, time_col: str, keys: list[str]) -> DataFrame:
@@ -27,8 +27,11 @@ def weekday_moments(df: DataFrame, value_col: str, time_col: str, keys: list[str
     without another pass over the history.
     """
     tt = time_as_number(F.col(time_col), dtype_of(df, time_col))
-    y = F.col(value_col).cast("double")
-    rows = df.where(F.col(time_col).isNotNull()).select(
+    # rows without a time contribute no fit rows; keeping them (instead of filtering)
+    # leaves the history's plan unchanged, so a caller that also outputs the
+    # history shares its exchanges instead of computing it twice
+    y = F.when(F.col(time_col).isNotNull(), F.col(value_col).cast("double"))
+    rows = df.select(
         *keys, weekday_number(F.col(time_col)).alias("weekday"), F.col(time_col).alias("__time"),
         F.when(y.isNotNull(), tt).alias("__t"), y.alias("__y"),
     )
@@ -69,18 +72,47 @@ def forecast(
 ) -> DataFrame:
     """History as ``actual`` and a trend-plus-weekday forecast after each series' end as ``prediction``.
 
-    The model and each series' last time come from one aggregate of the
-    history; future times are generated from that small table and scored by an
-    equi-join on (keys, weekday).
+    Future times are ``last + k * by`` with ``last < t <= last + horizon``.  The
+    prediction for weekday ``w`` is ``mean_y[w] + slope * (t - mean_t[w])``, with
+    the slope pooled over the weekdays' centred sums; NULL for a weekday without
+    fit rows or a zero ``sum Sxx``.
+
+    Plan: the history is read once and partitioned once by series.  Each
+    series' last row also emits its future rows (a generator, so no join), and
+    the per-weekday means and the pooled sums are windows over that same
+    partitioning, so the history is never recomputed for the model or the ends.
     """
     t = time_column(history, time_col)
     ks = key_list(keys)
-    moments = weekday_moments(history, value_col, t, ks)
-    model = moments.where(F.col("n") > 0)
-    ends = moments.groupBy(*ks).agg(F.max("__last").alias(t))
-    future = future_frame(ends, t, ks, horizon, by=by)
-    scored = trend_predict(future, model, t, ks)
-    return actual_and_forecast(history, value_col, scored, "prediction", t, ks, type_col)
+    one = not ks
+    src = history.withColumn("__all", F.lit(1)) if one else history
+    part = ["__all"] if one else ks
+    dtype = dtype_of(history, t)
+    series = Window.partitionBy(*part)
+    latest_first = Window.partitionBy(*part).orderBy(F.col(t).desc_nulls_last())
+    rows = src.select(*part, t, F.col(value_col).cast("double").alias(value_col))
+    rows = rows.withColumn("__last", F.max(t).over(series)).withColumn("__rank", F.row_number().over(latest_first))
+    last = F.col("__last")
+    count = steps_between(last, add_period(last, horizon, dtype), by, dtype)
+    future = F.transform(
+        F.sequence(F.lit(1).cast("long"), F.greatest(count, F.lit(1).cast("long"))),
+        lambda k: F.struct(add_period(last, by, dtype, k).alias(t), F.lit(None).cast("double").alias(value_col), F.lit("prediction").alias(type_col)),
+    )
+    own = F.array(F.struct(F.col(t).alias(t), F.col(value_col).alias(value_col), F.lit("actual").alias(type_col)))
+    emits = F.when((F.col("__rank") == 1) & last.isNotNull() & (count >= 1), F.concat(own, future)).otherwise(own)
+    rows = rows.select(*part, F.explode(emits).alias("__e")).select(*part, F.col(f"__e.{t}").alias(t), f"__e.{value_col}", f"__e.{type_col}")
+
+    fit_y = F.when((F.col(type_col) == "actual") & F.col(t).isNotNull(), F.col(value_col))
+    tt = time_as_number(F.col(t), dtype)
+    rows = rows.withColumn("__wd", weekday_number(F.col(t))).withColumn("__fy", fit_y).withColumn("__ft", F.when(fit_y.isNotNull(), tt))
+    day = Window.partitionBy(*part, "__wd")
+    rows = rows.withColumn("__mt", F.avg("__ft").over(day)).withColumn("__my", F.avg("__fy").over(day))
+    dt_, dy = F.col("__ft") - F.col("__mt"), F.col("__fy") - F.col("__my")
+    rows = rows.withColumn("__sxx", F.sum(dt_ * dt_).over(series)).withColumn("__sxy", F.sum(dt_ * dy).over(series))
+    slope = F.when(F.col("__sxx") != 0, F.try_divide(F.col("__sxy"), F.col("__sxx")))
+    prediction = F.col("__my") + slope * (tt - F.col("__mt"))
+    value = F.when(F.col(type_col) == "actual", F.col(value_col)).otherwise(prediction)
+    return rows.select(*ks, t, value.alias(value_col), type_col)
 
 
 def trend_predict(

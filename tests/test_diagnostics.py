@@ -124,3 +124,19 @@ def test_unseen_weekday_predicts_null(spark):
     df = spark.createDataFrame(rows, "k string, d date, y double")
     scored = trend_predict(future_frame(df, "d", ["k"], 3, by="day"), trend_fit(df, "y", "d", ["k"]), "d", ["k"]).collect()
     assert all(r.prediction is None for r in scored)
+
+
+def test_forecast_reproduces_an_exact_trend_plus_weekday(spark):
+    from kairos.operators.forecast import forecast
+
+    start = D(2019, 5, 8)
+    rows = [("a", start + dt.timedelta(days=k), float(24 * k + 5 * ((start + dt.timedelta(days=k)).isoweekday() % 7))) for k in range(120)]
+    rows.append(("a", start + dt.timedelta(days=120), None))
+    df = spark.createDataFrame(rows, "k string, d date, y double")
+    out = forecast(df, "y", "d", ["k"], "2 months").collect()
+    actual = [r for r in out if r.type == "actual"]
+    pred = sorted((r for r in out if r.type == "prediction"), key=lambda r: r.d)
+    assert len(actual) == 121 and pred[0].d == start + dt.timedelta(days=121) and pred[-1].d == D(2019, 11, 5)
+    for r in pred:
+        k = (r.d - start).days
+        assert r.y == pytest.approx(24 * k + 5 * (r.d.isoweekday() % 7), abs=1e-6)
