@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from kairos.functions.scalars import log1p, parse_hour, time_as_number, weekday_label, weekday_number
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf, lagged_products
-from kairos.operators.forecast import forecast, trend_fit, trend_predict
+from kairos.operators.forecast import forecast, trend_fit
 from kairos.operators.holidays import holiday_features, nyse_holidays, year_span
 from kairos.operators.index import future_frame
 from kairos.operators.join import join_by_time
@@ -276,7 +276,5 @@ def traffic_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageviews_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend-plus-weekday page-view predictions for the two months after each site's last day."""
-    history = daily_traffic_series(spark, data_dir)
-    future = future_frame(history.select("property_id", "dateHour"), "dateHour", ["property_id"], FORECAST_HORIZON, by="day")
-    model = trend_fit(history, "pageViews", "dateHour", ["property_id"])
-    return trend_predict(future, model, "dateHour", ["property_id"])
+    both = forecast(daily_traffic_series(spark, data_dir), "pageViews", "dateHour", ["property_id"], FORECAST_HORIZON)
+    return both.where(F.col("type") == "prediction").select("property_id", "dateHour", F.col("pageViews").alias("prediction"))
