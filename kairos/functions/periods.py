@@ -61,9 +61,6 @@ class Period:
         """Length in seconds of a sub-day period."""
         return self.n * _SECONDS[self.unit]
 
-    def scaled(self, k: int) -> "Period":
-        return Period(self.n * k, self.unit)
-
 
 def period(spec: "str | Period") -> Period:
     """Parse a period such as ``"day"``, ``"1 week"``, ``"3 months"`` or ``"quarter"``."""
