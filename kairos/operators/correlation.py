@@ -68,15 +68,17 @@ def _lag_arrays(
     frame = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(-max_lag, 0)
     recent = F.collect_list(F.struct(*[F.col(f"__c{j}").alias(f"c{j}") for j in range(len(cols))])).over(frame)
     hist = cen.withColumn("__h", recent)
-    fields = ["'k', k"]
-    fields += [f"'p{index[p]}', __c0 * __h[size(__h) - 1 - k].c{index[p]}" for p in predictors]
-    fields += [f"'s{j}', __c{j} * __c{j}" for j in range(len(cols))]
-    products = f"transform(sequence(0, least({max_lag}, size(__h) - 1)), k -> named_struct({', '.join(fields)}))"
-    rows = hist.select(*keys, "__n", F.explode(F.expr(products)).alias("__e"))
-    sums = rows.groupBy(*keys, F.col("__e.k").alias("__k")).agg(
+    # each neighbour in the frame becomes one row (a code-generated generator, no
+    # per-element lambda); its lag is its distance from the end of the frame
+    pairs = hist.select(
+        *keys, "__n", *[F.col(f"__c{j}") for j in range(len(cols))], F.size("__h").alias("__size"), F.posexplode("__h").alias("__p", "__e")
+    )
+    pairs = pairs.withColumn("__k", F.col("__size") - 1 - F.col("__p"))
+    x = F.col("__c0")
+    sums = pairs.groupBy(*keys, "__k").agg(
         F.first("__n").alias("__n"),
-        *[F.sum(f"__e.p{index[p]}").alias(f"p{index[p]}") for p in predictors],
-        *[F.sum(f"__e.s{j}").alias(f"s{j}") for j in range(len(cols))],
+        *[F.sum(x * F.col(f"__e.c{index[p]}")).alias(f"p{index[p]}") for p in predictors],
+        *[F.sum(F.when(F.col("__k") == 0, F.col(f"__c{j}") * F.col(f"__c{j}"))).alias(f"s{j}") for j in range(len(cols))],
     )
     # at most max_lag + 1 entries per series: a bounded list
     entry = F.struct(F.col("__k").alias("k"), *[F.col(f"p{index[p]}") for p in predictors], *[F.col(f"s{j}") for j in range(len(cols))])
