@@ -73,13 +73,15 @@ def smooth_trend(
     )
     rows = rows.withColumn("__start", start).withColumn("__h", F.greatest(s - t_start, t_end - s))
     frame = ordered.rowsBetween(-(span - 1), span - 1)
-    neighbours = F.collect_list(F.struct(pos.alias("p"), s.alias("s"), F.col(value_col).cast("double").alias("y"))).over(frame)
+    neighbours = F.collect_list(F.struct(s.alias("s"), F.col(value_col).cast("double").alias("y"))).over(frame)
     rows = rows.withColumn("__nb", neighbours)
 
     rest = [c for c in df.columns if c not in part]
     q = F.least(F.lit(span), n)
-    pairs = rows.select(*part, "__pos", "__start", q.alias("__q"), "__s", "__h", *rest, F.explode("__nb").alias("__e"))
-    pairs = pairs.where((F.col("__e.p") >= F.col("__start")) & (F.col("__e.p") < F.col("__start") + F.col("__q")))
+    # the frame starts at max(pos - span + 1, 0); keep exactly the q rows of the window
+    frame_first = F.greatest(pos - (span - 1), F.lit(0))
+    window_rows = F.slice("__nb", (F.col("__start") - frame_first + 1).cast("int"), q.cast("int"))
+    pairs = rows.select(*part, "__pos", "__s", "__h", *rest, F.explode(window_rows).alias("__e"))
     u = F.try_divide(F.col("__e.s") - F.col("__s"), F.col("__h"))
     cube = F.abs(u) * F.abs(u) * F.abs(u)
     pairs = pairs.withColumn("__u", u).withColumn("__w", (F.lit(1.0) - cube) * (F.lit(1.0) - cube) * (F.lit(1.0) - cube))
