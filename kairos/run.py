@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data or not args.out:
         parser.error("give a known job, --data and --out")
-    spark = SparkSession.builder.appName(f"kairos-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"kairos-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     available[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
     return 0
 
