@@ -107,3 +107,24 @@ def test_streams_resume_to_the_batch_result(spark, data_root, tmp_path):
     daily = optins.daily_optin_counts(members.members(spark, src))
     assert rows(streaming.optins_daily_stream(spark, str(export))) == rows(daily)
     assert rows(streaming.traffic_daily_stream(spark, str(export))) == rows(traffic.traffic_daily_series(spark, src))
+
+
+def test_member_tables_are_written_once(spark, data_root, tmp_path):
+    import pytest
+
+    out = str(tmp_path / "members-run")
+    members.write_member_tables(spark, data(data_root), out)
+    counts = {name: spark.read.parquet(f"{out}/{name}").count() for name in ("members", "quarantine", "current")}
+    assert counts["members"] == members.member_export_load(spark, data(data_root)).count()
+    assert counts["current"] == members.member_current_upsert(spark, data(data_root)).count()
+    with pytest.raises(Exception):
+        members.write_member_tables(spark, data(data_root), out)
+
+
+def test_runner_writes_a_job_to_a_new_folder(spark, data_root, tmp_path):
+    from kairos import run
+
+    out = str(tmp_path / "peaks")
+    assert run.main(["optins_peak_days", "--data", data(data_root), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == optins.optins_peak_days(spark, data(data_root)).count()
+    assert "optins_daily_series" in run.jobs()
