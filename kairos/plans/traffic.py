@@ -278,3 +278,17 @@ def pageviews_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend-plus-weekday page-view predictions for the two months after each site's last day."""
     both = forecast(daily_traffic_series(spark, data_dir), "pageViews", "dateHour", ["property_id"], FORECAST_HORIZON)
     return both.where(F.col("type") == "prediction").select("property_id", "dateHour", F.col("pageViews").alias("prediction"))
+
+
+def traffic_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily page views and sessions per site and weekday (1 = Sunday) over each site's history.
+
+    The seasonality behind the weekday terms of the forecasts: one partial
+    aggregate of the daily series, at most seven rows per site.
+    """
+    daily = daily_traffic_series(spark, data_dir)
+    return daily.groupBy("property_id", weekday_number(F.col("dateHour")).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("pageViews").alias("mean_pageViews"),
+        F.avg("sessions").alias("mean_sessions"),
+    )
