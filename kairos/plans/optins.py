@@ -233,3 +233,18 @@ def optins_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def optins_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct opt-ins per list and day, only days with opt-ins (no padding)."""
     return daily_optin_counts(members(spark, data_dir))
+
+
+ROLLING_DAYS = 28
+
+
+def optins_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the padded daily series with the sum of the list's opt-ins over the 28 days ending that day.
+
+    The series is regular, so 28 days are 28 rows: a bounded sliding frame per
+    list over at most one row per calendar day.  Days before the list's first
+    opt-in count as none.
+    """
+    series = optins_daily_series(spark, data_dir)
+    frame = Window.partitionBy("list_id").orderBy("optin_time").rowsBetween(-(ROLLING_DAYS - 1), 0)
+    return series.withColumn("optins_28d", F.sum("optins").over(frame))

@@ -198,3 +198,10 @@ def revenue_with_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept week with its site's mean revenue over the same calendar month."""
     kept = kept_weeks(weekly_revenue(spark, data_dir)).select("property_id", "purchased_at", "revenue")
     return mutate_by_time(kept, {"revenue_mean": F.avg("revenue")}, "purchased_at", "month", ["property_id"])
+
+
+def revenue_per_session_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per session per site on Sunday weeks; NULL when sessions are 0 or missing."""
+    weekly = traffic_weekly_revenue_join(spark, data_dir)
+    ratio = F.try_divide(F.col("revenue"), F.col("sessions").cast("double"))
+    return weekly.select("property_id", "week", "revenue", "sessions", F.when(F.col("sessions") != 0, ratio).alias("revenue_per_session"))
