@@ -140,3 +140,24 @@ def write_member_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     load_members(raw).write.mode("errorifexists").parquet(f"{out_dir}/members")
     quarantined_members(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     current_members(valid_members(raw)).write.mode("errorifexists").parquet(f"{out_dir}/current")
+
+
+def list_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per list and calendar month, from the current-members table: new opt-ins, unsubscribes and net change.
+
+    A current member counts as new in the month of its opt-in day and, when its
+    status is unsubscribed with an unsubscribe day, as an unsubscribe in that
+    day's month.  Each member emits its events through a generator and one
+    partial aggregate per (list, month) counts them, so there is no join.
+    """
+    valid = valid_members(members(spark, data_dir)).select("member_id", *VERSION_ORDER, "list_id", "optin_time", "unsub_time")
+    current = current_members(valid)
+    joined_event = F.struct(F.trunc("optin_time", "month").alias("month"), F.lit(1).alias("new"), F.lit(0).alias("gone"))
+    left_event = F.struct(F.trunc("unsub_time", "month").alias("month"), F.lit(0).alias("new"), F.lit(1).alias("gone"))
+    left = (F.col("status") == "unsubscribed") & F.col("unsub_time").isNotNull()
+    events = F.when(left, F.array(joined_event, left_event)).otherwise(F.array(joined_event))
+    rows = current.select("list_id", F.explode(events).alias("e"))
+    monthly = rows.groupBy("list_id", F.col("e.month").alias("month")).agg(
+        F.sum("e.new").cast("long").alias("new_optins"), F.sum("e.gone").cast("long").alias("unsubscribes")
+    )
+    return monthly.withColumn("net_change", F.col("new_optins") - F.col("unsubscribes"))
