@@ -8,6 +8,11 @@ data by a union and a window partitioned on (keys, time): a grid row survives
 only where no data row has the same key and time.  Rows off the grid, before a
 given start or after a given end are never dropped, and NULL keys and NULL
 times behave like any other value.
+
+The ends are a min/max aggregate, which Catalyst may evaluate straight from the
+input's source (min and max ignore duplicates), reading the key and time
+columns a second time; in exchange a series holding a third of all rows is
+reduced map-side and never funnelled through one task.
 """
 
 from __future__ import annotations
