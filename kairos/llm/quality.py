@@ -121,3 +121,15 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     kind = source.schema["doc_id"].dataType.simpleString()
     scored = source.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = _Sizes(model.good, model.bad)
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(model.scores([t or b"" for t in texts], sizes) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

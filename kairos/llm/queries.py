@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kairos.llm import bpe, exact_dedup, host_rules, language, mixture, near_dedup, quality, sharding, substring_dedup
+from kairos.llm import bpe, exact_dedup, host_rules, language, mixture, near_dedup, personal_data, quality, sharding, substring_dedup
 from kairos.llm.tables import read
 
 #: Names of the output shards that documents are placed on.
@@ -56,3 +56,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document already has."""
     return substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    return personal_data.find_personal_data(read(spark, data_dir, "documents"))
