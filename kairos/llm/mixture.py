@@ -131,7 +131,8 @@ def draw_slots(targets: DataFrame, shards: int = 64, block_words: int = BLOCK_WO
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / CHUNK_SLOTS)))
     )
     first = F.col("chunk") * CHUNK_SLOTS
-    slots = chunks.repartition("source_no", "chunk").withColumn(
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source_no", "chunk").withColumn(
         "slot", F.explode(F.sequence(first, F.least(first + CHUNK_SLOTS, "slots") - 1))
     )
     return slots.select(
@@ -143,9 +144,12 @@ def draw_slots(targets: DataFrame, shards: int = 64, block_words: int = BLOCK_WO
 
 
 def _mixed_pieces(sizes: DataFrame, targets: DataFrame, shards: int) -> DataFrame:
-    """The pieces of documents that the mix takes, each with the number of times."""
+    """The pieces of documents that the mix takes, each with the number of times.
+
+    The slots grow from a few rows, which hides their number from the planner; the hint keeps it from broadcasting them.
+    """
     times = draw_slots(targets, shards).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    return pack_blocks(sizes, targets).join(times, ["source_no", "block"])
+    return pack_blocks(sizes, targets).join(times.hint("merge"), ["source_no", "block"])
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def mix_sources(docs: DataFrame, shards: int = 64) -> DataFrame:
     of_source = targets.select(F.col("source").alias("source_name"), "source_size", "target")
     return (
         sizes.join(of_source, F.col("source").eqNullSafe(F.col("source_name")))
-        .join(taken, "doc_id", "left")
+        .join(taken.hint("merge"), "doc_id", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
@@ -184,7 +188,7 @@ def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     targets = stored(source_targets(sizes), "source_targets")
     pieces = _mixed_pieces(sizes, targets, shards).withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     taken = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("taken"))
-    joined = docs.join(taken.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id")).select(*docs.columns, "taken")
+    joined = docs.join(taken.withColumnRenamed("doc_id", "taken_id").hint("merge"), F.col("doc_id") == F.col("taken_id")).select(*docs.columns, "taken")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
