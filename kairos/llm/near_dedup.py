@@ -5,8 +5,8 @@ copies counts once.  Each tree of the forest sorts all signatures by its own ord
 functions.  Neighbours in a tree that share the first ``min_depth`` values are candidates; since
 sorting puts the longest common prefixes side by side, a dense region is compared
 at greater depth than a sparse one.  Candidates are confirmed on their full
-shingle sets.  A first pass links closest neighbours and finds groups; a second pass
-looks further along each tree, only for pairs that are still in different groups.
+shingle sets.  A first pass links closest neighbours and finds groups.  A second pass
+looks further along each tree, only for pairs that are still in different groups, and takes those whose signatures agree most.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from kairos.llm.components import connected_components
 from kairos.llm.tables import stored
 from kairos.llm.words import find_words, hash_windows, hash_words, slices
 
-#: Trees and hash functions per tree.  A pair of similarity 0.85 shares its first 3 values in some tree with probability 1 - 4e-9.
-TREES, DEPTH, MIN_DEPTH = 20, 12, 3
-#: How many earlier neighbours a document is compared with in each tree, pass by pass.
-REACH = (2, 24)
+#: Trees and hash functions per tree.  A pair of similarity 0.8 shares its first 4 values in some tree with probability 0.99997.
+TREES, DEPTH, MIN_DEPTH = 20, 12, 4
+#: How many earlier neighbours in each tree are looked at, and how many of them become candidates, pass by pass.
+REACH = ((2, 2), (32, 6))
 _HASHES = 96
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([21, t]).permutation(_HASHES)[:DEPTH] for t in range(TREES)])
@@ -55,26 +55,33 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def _sign(words_per_shingle: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sizes, digests, branches = [], [], []
+            sizes, digests, branches, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words_per_shingle):
                 sizes.append(len(shingles))
                 if len(shingles):
                     signature = _signature(shingles)
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     branches.append([signature[order].tobytes() for order in _ORDERS])
+                    sketches.append(signature.astype(np.uint8).tobytes())
                 else:
                     digests.append(None)
                     branches.append(None)
+                    sketches.append(None)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(branches, pa.list_(pa.binary()))], ["doc_id", "n_shingles", "digest", "branches"]
+                [*columns, pa.array(branches, pa.list_(pa.binary())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "branches", "sketch"],
             )
 
     return sign
 
 
-def _neighbours(reach: int, min_depth: int):
-    """Pairs of a sorted run of (tree, branch, doc_id, component): each row with up to ``reach`` rows before it."""
+def _neighbours(reach: int, most: int):
+    """Pairs of a sorted run of (tree, branch, doc_id, component, sketch).
+
+    Of up to ``reach`` rows before it in the same region and of another component, each row is paired with the ``most``
+    whose sketches agree best.
+    """
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -82,22 +89,24 @@ def _neighbours(reach: int, min_depth: int):
             if not batch.num_rows:
                 continue
             branches = np.frombuffer(b"".join(batch.column("branch").to_pylist()), dtype=">u2").reshape(-1, DEPTH)
-            key = np.column_stack([batch.column("tree").to_numpy(), branches[:, :min_depth]]).astype(np.int64)
+            key = np.column_stack([batch.column("tree").to_numpy(), branches[:, :MIN_DEPTH]]).astype(np.int64)
             ids = np.column_stack([batch.column(c).to_numpy() for c in ("doc_id", "component")])
-            fresh = 0
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            seen = 0
             if tail is not None:
-                fresh, key, ids = len(tail[0]), np.concatenate([tail[0], key]), np.concatenate([tail[1], ids])
-            left, right = [], []
+                seen = len(tail[0])
+                key, ids, sketch = (np.concatenate([old, new]) for old, new in zip(tail, (key, ids, sketch), strict=True))
+            agree = np.full((len(ids), reach), -1, np.int16)
             for back in range(1, min(reach, len(ids) - 1) + 1):
-                close = (key[back:] == key[:-back]).all(1) & (ids[back:, 1] != ids[:-back, 1])
-                close[: max(fresh - back, 0)] = False  # both were in an earlier batch
-                left.append(ids[:-back, 0][close])
-                right.append(ids[back:, 0][close])
-            tail = key[-reach:], ids[-reach:]
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                row = np.flatnonzero((key[back:] == key[:-back]).all(1) & (ids[back:, 1] != ids[:-back, 1])) + back
+                row = row[row >= seen]  # earlier rows have had their turn
+                agree[row, back - 1] = (sketch[row] == sketch[row - back]).sum(1)
+            tail = key[-reach:], ids[-reach:], sketch[-reach:]
+            best = np.argsort(-agree, axis=1, kind="stable")[:, :most]
+            row, nth = np.nonzero(np.take_along_axis(agree, best, 1) >= 0)
+            x, y = ids[row, 0], ids[row - best[row, nth] - 1, 0]
+            pairs = np.unique(np.column_stack([np.minimum(x, y), np.maximum(x, y)]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return pair_up
 
@@ -130,19 +139,21 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     """
     signed = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, branches array<binary>"
+            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, branches array<binary>, sketch binary"
         ),
         "signatures",
     )
     heads = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("head")), "equal_sets")
     unique = signed.join(heads, (signed["doc_id"] == heads["head"]) & (signed["digest"] == heads["digest"]), "left_semi")
-    forest = unique.dropDuplicates(["doc_id"]).select("doc_id", F.posexplode("branches").alias("tree", "branch"))
-    forest = stored(forest.withColumn("component", F.col("doc_id")), "forest")
+    unique = unique.dropDuplicates(["doc_id"]).select("doc_id", "branches", "sketch")
+    # the first pass takes every close neighbour, so its rows need no sketch
+    rows = unique.select("doc_id", "branches", F.lit(b"").alias("sketch"), F.col("doc_id").alias("component"))
     texts, links, tried = None, None, None
-    for reach in REACH:
+    for reach, most in REACH:
         order = ["tree", "branch", "doc_id"]
+        forest = rows.select("doc_id", "component", "sketch", F.posexplode("branches").alias("tree", "branch"))
         pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
-        pairs = pairs.mapInArrow(_neighbours(reach, MIN_DEPTH), "a long, b long").distinct()
+        pairs = pairs.mapInArrow(_neighbours(reach, most), "a long, b long").distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         if texts is None:
             near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -155,15 +166,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         )
         links = confirmed if links is None else links.unionByName(confirmed)
         components = connected_components(links)
-        if reach != REACH[-1]:
-            tried = pairs
-            found = components.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "found")
-            forest = stored(
-                forest.drop("component")
-                .join(texts.select("doc_id"), "doc_id", "left_semi")
+        if tried is None:
+            # who has no neighbour at all has none further off either
+            tried, found = pairs, components.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+            rows = stored(
+                unique.join(texts.select("doc_id"), "doc_id", "left_semi")
                 .join(found, "doc_id", "left")
-                .select("doc_id", "tree", "branch", F.coalesce("found", "doc_id").alias("component")),
-                "forest",
+                .select("doc_id", "branches", "sketch", F.coalesce("found", "doc_id").alias("component")),
+                "grouped",
             )
     return (
         signed.select("doc_id", "n_shingles", "digest")
