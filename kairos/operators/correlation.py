@@ -32,6 +32,9 @@ MAX_LAG = 60
 def _centred(df: DataFrame, cols: Sequence[str], time_col: str, keys: list[str]) -> DataFrame:
     """Complete rows, each value centred on its series mean, with the series length ``__n``.
 
+    A series is constant when its least and greatest value are equal; its centred
+    values are then exactly 0, which rounding of the mean wouldn't give.
+
     The means come from a window over the series, on the same partitioning as
     the lag frame that follows, so the input is shuffled once and read once.
     """
@@ -43,7 +46,12 @@ def _centred(df: DataFrame, cols: Sequence[str], time_col: str, keys: list[str])
         *keys,
         time_col,
         F.count(F.lit(1)).over(whole).alias("__n"),
-        *[(F.col(c).cast("double") - F.avg(F.col(c).cast("double")).over(whole)).alias(f"__c{j}") for j, c in enumerate(cols)],
+        *[
+            F.when(F.min(c).over(whole) == F.max(c).over(whole), F.lit(0.0))
+            .otherwise(F.col(c).cast("double") - F.avg(F.col(c).cast("double")).over(whole))
+            .alias(f"__c{j}")
+            for j, c in enumerate(cols)
+        ],
     )
 
 
@@ -155,7 +163,10 @@ def acf_pacf(
 
 
 def pacf_from_array(col_name: str) -> Column:
-    """Durbin's recursion on the array column ``col_name`` of autocorrelations (lag 0 first)."""
+    """Durbin's recursion on the array column ``col_name`` of autocorrelations (lag 0 first).
+
+    NULL at every lag where the autocorrelations are NULL, as they are for a constant series.
+    """
     r = col_name
     k_terms = "if(k > 1, sequence(0, k - 2), cast(array() as array<int>))"
     num = f"{r}[k] - aggregate({k_terms}, 0D, (s, j) -> s + acc.phi[j] * {r}[k - 1 - j])"
@@ -170,4 +181,4 @@ def pacf_from_array(col_name: str) -> Column:
         f"named_struct('phi', cast(array() as array<double>), 'out', array(1D)), "
         f"(acc, k) -> {step}, acc -> acc.out), array(1D))"
     )
-    return F.expr(body)
+    return F.expr(f"if({r}[0] is null, transform({r}, x -> cast(null as double)), {body})")

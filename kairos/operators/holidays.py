@@ -8,6 +8,8 @@ per date, so a table never gains rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,11 +99,6 @@ def nyse_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
     return out.where(F.col("date").isNotNull())
 
 
-def years_between(df: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per year from ``first`` to ``last`` (year numbers), from a one-row aggregate."""
-    return df.select(F.explode(F.sequence(first, last)).alias("year"))
-
-
 def year_span(df: DataFrame, date_col: str) -> DataFrame:
     """Years from the least to the greatest year of a date column: one small row per year."""
     span = df.agg(F.min(F.year(F.col(date_col))).alias("lo"), F.max(F.year(F.col(date_col))).alias("hi"))
@@ -109,9 +106,9 @@ def year_span(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def calendar_by_date(calendar: DataFrame, date_col: str = "date", name_col: str = "holiday_name") -> DataFrame:
-    """One row per date: its distinct names sorted and joined with ', '."""
+    """One row per date with its distinct names, sorted."""
     return calendar.groupBy(F.col(date_col).alias("__day")).agg(
-        F.array_join(F.array_sort(F.collect_set(name_col)), ", ").alias("__names")
+        F.array_sort(F.collect_set(name_col)).alias("__names")
     )
 
 
@@ -122,13 +119,15 @@ def holiday_features(
     date_col: str = "date",
     name_col: str = "holiday_name",
     broadcast: bool = False,
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``is_holiday`` (1 or 0) and ``holiday_name`` (NULL when none) to every row.
 
     ``calendar`` is any ``(date, name)`` table; a date with several names gets
     them sorted and joined with ', '.  Set ``broadcast`` only for a calendar
     whose size is bounded by construction (such as a generated one); otherwise
-    adaptive execution decides from its measured size.
+    adaptive execution decides from its measured size.  Each name in ``flags`` adds
+    a 0/1 column of that name, the form that models take.
     """
     by_day = calendar_by_date(calendar, date_col, name_col)
     if broadcast:
@@ -138,5 +137,6 @@ def holiday_features(
     return joined.select(
         *df.columns,
         F.when(F.col("__names").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_holiday"),
-        F.col("__names").alias("holiday_name"),
+        F.array_join("__names", ", ").alias("holiday_name"),
+        *[F.coalesce(F.array_contains("__names", name), F.lit(False)).cast("int").alias(name) for name in flags],
     )

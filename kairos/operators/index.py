@@ -130,7 +130,8 @@ def future_frame(
 
     ``length_out`` is a duration (``"2 months"``: times t with last < t <= last +
     2 months, months clamping to month ends) or a number of steps.  The step is
-    ``by`` when given, else inferred per series (see :func:`infer_step`).
+    ``by`` when given, else inferred per series (see :func:`infer_step`); a series
+    of one row, which has no gap to infer it from, gets steps of one day.
     """
     t = time_column(df, time_col)
     dtype = dtype_of(df, t)
@@ -150,7 +151,10 @@ def future_frame(
         steps = last.withColumn("__unit", F.lit(unit)).withColumn("__step", F.lit(step).cast("long"))
     else:
         inferred = infer_step(df, t, ks)
-        steps = last.join(inferred, ks, "inner")
+        unit, step = ("day", 1) if isinstance(dtype, T.DateType) else ("second", 86400)
+        steps = last.join(inferred, ks, "left").select(
+            *ks, "__last", F.coalesce("__unit", F.lit(unit)).alias("__unit"), F.coalesce("__step", F.lit(step).cast("long")).alias("__step")
+        )
     unit, step, lastc = F.col("__unit"), F.col("__step"), F.col("__last")
     if isinstance(length_out, int):
         count = F.lit(length_out).cast("long")

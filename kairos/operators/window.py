@@ -57,7 +57,7 @@ def mutate_by_time(
 def standardize(df: DataFrame, cols: Sequence[str], keys: "str | Iterable[str] | None" = ()) -> DataFrame:
     """Centre each column to mean 0 and scale to sample deviation 1 within each series.
 
-    NULL where the deviation is 0 or undefined (a one-row series).  Means and
+    NULL for a constant series, told by its least and greatest value, and for a one-row series.  Means and
     deviations are computed by one partial aggregate and joined back, never by a
     window over a whole series.
     """
@@ -68,14 +68,14 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: "str | Iterable[str] |
         src, ks = df.withColumn("__all", F.lit(1)), ["__all"]
     aggs = []
     for c in cols:
-        aggs += [F.avg(c).alias(f"__m_{c}"), F.stddev_samp(c).alias(f"__s_{c}")]
+        aggs += [F.avg(c).alias(f"__m_{c}"), F.stddev_samp(c).alias(f"__s_{c}"), (F.min(c) < F.max(c)).alias(f"__v_{c}")]
     stats = src.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(ks)]).agg(*aggs)
     joined = src.join(stats, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(ks)], "left")
     out = []
     for c in df.columns:
         if c in cols:
             z = F.try_divide(F.col(c).cast("double") - F.col(f"__m_{c}"), F.col(f"__s_{c}"))
-            out.append(F.when(F.col(f"__s_{c}") != 0, z).alias(c))
+            out.append(F.when(F.col(f"__v_{c}"), z).alias(c))
         else:
             out.append(F.col(c))
     return joined.select(*out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kairos.functions.periods import add_period, literal, partial_bounds, shift_date
+from kairos.functions.periods import add_period, floor_time, literal, partial_bounds, shift_date
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf
 from kairos.operators.forecast import forecast
@@ -102,16 +102,18 @@ def optins_daily_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optins_rating_weekly_padded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly opt-ins per list and current rating, empty weeks inside a series as 0."""
+    """Weekly opt-ins per list and current rating, empty weeks inside a series as 0.
+
+    Only the rating comes from a member's current version; its older opt-in days count as well.
+    """
     raw = members(spark, data_dir).select("member_id", "last_changed", "status", "member_rating", "list_id", "optin_time")
-    current = member_versions(raw, ("last_changed", "status", "member_rating"))
-    weekly = summarise_by_time(
-        current.select("list_id", "member_rating", "optin_time"),
-        {"optins": F.count(F.lit(1))},
-        "optin_time",
-        "1 week",
-        ["list_id", "member_rating"],
+    ratings = member_versions(raw, ("last_changed", "status", "member_rating")).select("member_id", "member_rating")
+    dtype = raw.schema["optin_time"].dataType
+    weeks = raw.where(F.col("optin_time").isNotNull()).select(
+        "member_id", "list_id", floor_time(F.col("optin_time"), "1 week", dtype).alias("optin_time")
     )
+    counted = weeks.distinct().join(ratings, "member_id").groupBy("list_id", "member_rating", "optin_time")
+    weekly = counted.agg(F.count(F.lit(1)).alias("optins"))
     return pad_by_time(weekly, "optin_time", "1 week", ["list_id", "member_rating"], pad_value=0, fill_cols=["optins"])
 
 
@@ -208,11 +210,13 @@ PEAK_DAYS = 3
 def optins_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct opt-ins per list, country and calendar month; country codes trimmed and upper-cased.
 
-    Rows without a country count under a NULL country, so monthly totals per list
-    stay whole.
+    The country is that of the member's latest row, so each opt-in counts once.
+    Members without one count under a NULL country, so monthly totals per list stay whole.
     """
     raw = members(spark, data_dir).where(F.col("optin_time").isNotNull())
-    rows = raw.select("list_id", F.upper(F.trim(F.col("cc"))).alias("cc"), "member_id", "optin_time").distinct()
+    raw = raw.select("member_id", "list_id", "optin_time", "last_changed", F.upper(F.trim(F.col("cc"))).alias("cc"))
+    countries = raw.groupBy("member_id").agg(F.max(F.struct("last_changed", "cc")).getField("cc").alias("cc"))
+    rows = raw.select("member_id", "list_id", "optin_time").distinct().join(countries, "member_id")
     monthly = summarise_by_time(rows, {"optins": F.count(F.lit(1))}, "optin_time", "month", ["list_id", "cc"])
     return monthly.withColumnRenamed("optin_time", "month").select("list_id", "cc", "month", "optins")
 

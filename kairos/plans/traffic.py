@@ -200,7 +200,7 @@ def optins_acf_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Future days for the two months after each site's last daily traffic row."""
     daily = daily_traffic_series(spark, data_dir).select("property_id", "dateHour")
-    return future_frame(daily, "dateHour", ["property_id"], FORECAST_HORIZON)
+    return future_frame(daily, "dateHour", ["property_id"], FORECAST_HORIZON, by="day")
 
 
 def pageviews_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

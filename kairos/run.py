@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kairos.plans import indexes, members, optins, revenue, traffic
+from kairos.plans import indexes, members, metrics, optins, revenue, traffic
 from kairos.streaming import jobs as streaming
 
-MODULES = (members, optins, traffic, revenue, indexes, streaming)
+MODULES = (members, optins, traffic, revenue, metrics, indexes, streaming)
 
 
 def _is_job(fn) -> bool:
