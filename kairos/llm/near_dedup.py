@@ -4,9 +4,10 @@ A document is the set of its word shingles.  Equal sets are merged first, so any
 copies counts once.  Each tree of the forest sorts all signatures by its own order of hash
 functions.  Neighbours in a tree that share the first ``min_depth`` values are candidates; since
 sorting puts the longest common prefixes side by side, a dense region is compared
-at greater depth than a sparse one.  Candidates are confirmed on their full
+at greater depth than a sparse one.  Neighbours whose signatures disagree far more than
+those of linked documents do are left out, and the others are confirmed on their full
 shingle sets.  A first pass links closest neighbours and finds groups.  A second pass
-looks further along each tree, only for pairs that are still in different groups, and takes those whose signatures agree most.
+looks further along each tree, only for pairs that are still in different groups.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from kairos.llm.words import find_words, hash_windows, hash_words, slices
 
 #: Trees and hash functions per tree.  A pair of similarity 0.8 shares its first 4 values in some tree with probability 0.99997.
 TREES, DEPTH, MIN_DEPTH = 20, 12, 4
-#: How many earlier neighbours in each tree are looked at, and how many of them become candidates, pass by pass.
-REACH = ((2, 2), (32, 6))
+#: How many earlier neighbours in each tree are looked at, pass by pass.
+REACH = (2, 32)
 _HASHES = 96
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([21, t]).permutation(_HASHES)[:DEPTH] for t in range(TREES)])
@@ -52,36 +53,54 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(">u2")
 
 
+def most_apart(percent: int) -> int:
+    """How many values of two sketches may differ when the sets have ``percent`` % in common.
+
+    Unequal minima agree in two bits one time in four.  Six standard deviations above the mean leave a
+    linked pair a chance of about one in a million to be beyond it.
+    """
+    differ = 0.75 * (1 - percent / 100)
+    return int(np.ceil(_HASHES * differ + 6 * np.sqrt(_HASHES * differ * (1 - differ))))
+
+
 def _sign(words_per_shingle: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sizes, digests, branches, sketches = [], [], [], []
+            sizes, digests, signatures = [], [], []
             for shingles in shingle_sets(batch.column("text"), words_per_shingle):
                 sizes.append(len(shingles))
-                if len(shingles):
-                    signature = _signature(shingles)
-                    digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    branches.append([signature[order].tobytes() for order in _ORDERS])
-                    sketches.append(signature.astype(np.uint8).tobytes())
-                else:
-                    digests.append(None)
-                    branches.append(None)
-                    sketches.append(None)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(branches, pa.list_(pa.binary())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "branches", "sketch"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "signature"],
             )
 
     return sign
 
 
-def _neighbours(reach: int, most: int):
+def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every signature a row in each tree: its values in the tree's order, and as sketch the last two bits of all values."""
+    for batch in (whole.slice(at, 4096) for whole in batches for at in range(0, whole.num_rows, 4096)):
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(-1, _HASHES)
+        low = np.unpackbits(signatures.astype(np.uint8)[:, :, None], axis=2)[:, :, 6:]
+        sketches = pa.array([row.tobytes() for row in np.packbits(low.reshape(len(low), -1), axis=1)], pa.binary())
+        for tree, order in enumerate(_ORDERS):
+            branches = pa.array([row.tobytes() for row in signatures[:, order]], pa.binary())
+            trees = pa.array(np.full(len(low), tree, np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [trees, branches, batch.column("doc_id"), batch.column("component"), sketches],
+                ["tree", "branch", "doc_id", "component", "sketch"],
+            )
+
+
+def _neighbours(reach: int, apart: int):
     """Pairs of a sorted run of (tree, branch, doc_id, component, sketch).
 
-    Of up to ``reach`` rows before it in the same region and of another component, each row is paired with the ``most``
-    whose sketches agree best.
+    Each row is paired with those of the ``reach`` rows before it that are in the same region and of another component, and
+    whose sketches differ in ``apart`` values at most.
     """
+    low_bits = np.uint64(0x5555555555555555)
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -91,21 +110,20 @@ def _neighbours(reach: int, most: int):
             branches = np.frombuffer(b"".join(batch.column("branch").to_pylist()), dtype=">u2").reshape(-1, DEPTH)
             key = np.column_stack([batch.column("tree").to_numpy(), branches[:, :MIN_DEPTH]]).astype(np.int64)
             ids = np.column_stack([batch.column(c).to_numpy() for c in ("doc_id", "component")])
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
             seen = 0
             if tail is not None:
                 seen = len(tail[0])
                 key, ids, sketch = (np.concatenate([old, new]) for old, new in zip(tail, (key, ids, sketch), strict=True))
-            agree = np.full((len(ids), reach), -1, np.int16)
+            found = [ids[:0]]
             for back in range(1, min(reach, len(ids) - 1) + 1):
                 row = np.flatnonzero((key[back:] == key[:-back]).all(1) & (ids[back:, 1] != ids[:-back, 1])) + back
                 row = row[row >= seen]  # earlier rows have had their turn
-                agree[row, back - 1] = (sketch[row] == sketch[row - back]).sum(1)
+                bits = sketch[row] ^ sketch[row - back]
+                row = row[np.bitwise_count((bits | bits >> np.uint64(1)) & low_bits).sum(1) <= apart]
+                found.append(np.column_stack([ids[row, 0], ids[row - back, 0]]))
             tail = key[-reach:], ids[-reach:], sketch[-reach:]
-            best = np.argsort(-agree, axis=1, kind="stable")[:, :most]
-            row, nth = np.nonzero(np.take_along_axis(agree, best, 1) >= 0)
-            x, y = ids[row, 0], ids[row - best[row, nth] - 1, 0]
-            pairs = np.unique(np.column_stack([np.minimum(x, y), np.maximum(x, y)]), axis=0)
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return pair_up
@@ -139,25 +157,26 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     """
     signed = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, branches array<binary>, sketch binary"
+            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, signature binary"
         ),
         "signatures",
     )
     heads = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("head")), "equal_sets")
     unique = signed.join(heads, (signed["doc_id"] == heads["head"]) & (signed["digest"] == heads["digest"]), "left_semi")
-    unique = unique.dropDuplicates(["doc_id"]).select("doc_id", "branches", "sketch")
-    # the first pass takes every close neighbour, so its rows need no sketch
-    rows = unique.select("doc_id", "branches", F.lit(b"").alias("sketch"), F.col("doc_id").alias("component"))
-    texts, links, tried = None, None, None
-    for reach, most in REACH:
+    unique = unique.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
+    rows = unique.withColumn("component", F.col("doc_id"))
+    links, tried = None, None
+    for reach in REACH:
         order = ["tree", "branch", "doc_id"]
-        forest = rows.select("doc_id", "component", "sketch", F.posexplode("branches").alias("tree", "branch"))
+        forest = rows.select("doc_id", "component", "signature").mapInArrow(
+            _plant, "tree int, branch binary, doc_id long, component long, sketch binary"
+        )
         pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
-        pairs = pairs.mapInArrow(_neighbours(reach, most), "a long, b long").distinct()
+        pairs = pairs.mapInArrow(_neighbours(reach, most_apart(percent)), "a long, b long").distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        if texts is None:
-            near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            texts = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
+        # written first, so that its size is known when the join is planned: a small one spares the shuffle of all texts
+        near = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
+        texts = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
         confirmed = stored(
             pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -166,15 +185,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         )
         links = confirmed if links is None else links.unionByName(confirmed)
         components = connected_components(links)
-        if tried is None:
-            # who has no neighbour at all has none further off either
-            tried, found = pairs, components.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
-            rows = stored(
-                unique.join(texts.select("doc_id"), "doc_id", "left_semi")
-                .join(found, "doc_id", "left")
-                .select("doc_id", "branches", "sketch", F.coalesce("found", "doc_id").alias("component")),
-                "grouped",
-            )
+        tried, found = pairs, components.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+        rows = unique.join(found, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
     return (
         signed.select("doc_id", "n_shingles", "digest")
         .join(heads, "digest", "left")
