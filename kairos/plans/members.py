@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from kairos.operators.latest import latest_per_key, merge_latest
 from kairos.operators.profile import missing_profile
+from kairos.session import new_table_path
 from kairos.sources.tables import read_table
+from kairos.sources.versions import merge_into
 
 # The statuses a member row may have, after trimming and lower-casing.
 STATUSES = ("subscribed", "unsubscribed", "cleaned", "pending")
@@ -80,6 +82,11 @@ def merge_members(current: DataFrame, export: DataFrame) -> DataFrame:
     return merge_latest(current, valid_members(export), ["member_id"], VERSION_ORDER)
 
 
+def upsert_members(table: str, export: DataFrame) -> DataFrame:
+    """Merge a raw export into the stored current-members table in folder ``table`` and return its new version."""
+    return merge_into(table, valid_members(export), current_members)
+
+
 def snapshot_as_of(valid: DataFrame, as_of: str) -> DataFrame:
     """The current-members table as it stood at the end of day ``as_of``."""
     return current_members(valid.where(F.col("last_changed") <= F.lit(as_of).cast("date")))
@@ -108,8 +115,8 @@ def member_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-members table after merging the whole export into an empty table."""
-    return current_members(valid_members(members(spark, data_dir)))
+    """The current-members table after merging the whole export into a new stored table."""
+    return upsert_members(new_table_path(spark, "current_members"), members(spark, data_dir))
 
 
 def member_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -22,7 +22,9 @@ from kairos.operators.pad import pad_by_time, time_spine
 from kairos.operators.reshape import pivot_longer
 from kairos.operators.window import mutate_by_time
 from kairos.plans.traffic import MEASURES, daily_traffic_series, kept_hours, web_hours
+from kairos.session import new_table_path
 from kairos.sources.tables import read_table
+from kairos.sources.versions import merge_into
 
 WEEK_KEYS = ("property_id", "purchased_at")
 LOAD_ORDER = ("loaded_at", "revenue")
@@ -46,6 +48,11 @@ def merge_weeks(table: DataFrame, load: DataFrame) -> DataFrame:
     return merge_latest(table, rows, WEEK_KEYS, LOAD_ORDER)
 
 
+def upsert_weeks(table: str, load: DataFrame) -> DataFrame:
+    """Merge a raw load into the stored weekly table in folder ``table`` and return its new version."""
+    return merge_into(table, load, kept_weeks)
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     kept = kept_weeks(weekly_revenue(spark, data_dir))
     return summarise_by_time(kept, {"revenue": F.sum("revenue")}, "purchased_at", "month", ["property_id"], mode=mode)
@@ -84,10 +91,8 @@ def daily_spread(kept: DataFrame) -> DataFrame:
 
 
 def revenue_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly revenue table after merging every load into an empty table."""
-    raw = weekly_revenue(spark, data_dir)
-    empty = spark.createDataFrame([], raw.schema)
-    return merge_weeks(empty, raw)
+    """The weekly revenue table after merging every load into a new stored table."""
+    return upsert_weeks(new_table_path(spark, "weekly_revenue"), weekly_revenue(spark, data_dir))
 
 
 def revenue_monthly_floor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ from kairos.operators.smooth import smooth_trend
 from kairos.operators.window import standardize
 from kairos.plans.optins import daily_optin_series
 from kairos.plans.members import members
+from kairos.session import new_table_path
 from kairos.sources.tables import read_table
+from kairos.sources.versions import merge_into
 
 MEASURES = ("pageViews", "organicSearches", "sessions")
 HOUR_ORDER = ("extracted_at", "pageViews", "sessions", "organicSearches")
@@ -47,16 +49,20 @@ def parsed_hours(raw: DataFrame) -> DataFrame:
     return raw.withColumn("hour", parse_hour(F.col("dateHour")))
 
 
-def kept_hours(raw: DataFrame) -> DataFrame:
-    """One row per (property_id, hour): the winning extract, measures as given.
+def hour_rows(raw: DataFrame) -> DataFrame:
+    """The rows with a parseable hour: property_id, hour, measures and extracted_at.
 
     The parsed hour is produced by a generator: a filter on a generated column
     stays above it, so the parse runs once per row instead of being copied into
     the pushed-down NULL filter as well.
     """
     hour = F.explode(F.array(parse_hour(F.col("dateHour")))).alias("hour")
-    rows = raw.select("property_id", hour, *MEASURES, "extracted_at").where(F.col("hour").isNotNull())
-    return latest_per_key(rows, ["property_id", "hour"], HOUR_ORDER)
+    return raw.select("property_id", hour, *MEASURES, "extracted_at").where(F.col("hour").isNotNull())
+
+
+def kept_hours(raw: DataFrame) -> DataFrame:
+    """One row per (property_id, hour): the winning extract, measures as given."""
+    return latest_per_key(hour_rows(raw), ["property_id", "hour"], HOUR_ORDER)
 
 
 def merge_hours(table: DataFrame, extract: DataFrame) -> DataFrame:
@@ -64,6 +70,11 @@ def merge_hours(table: DataFrame, extract: DataFrame) -> DataFrame:
     return merge_latest(table, kept_hours(extract), ["property_id", "hour"], HOUR_ORDER)
 
 
+def upsert_hours(table: str, extract: DataFrame) -> DataFrame:
+    """Merge a raw extract into the stored hourly table in folder ``table`` and return its new version."""
+    return merge_into(table, hour_rows(extract), lambda rows: latest_per_key(rows, ["property_id", "hour"], HOUR_ORDER))
+
+
 def quarantined_hours(raw: DataFrame) -> DataFrame:
     """Rows whose hour text is NULL or unparseable, with the reason."""
     rows = parsed_hours(raw).where(F.col("hour").isNull())
@@ -117,10 +128,8 @@ def traffic_hours_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_hours_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after upserting the whole export into an empty table."""
-    raw = web_hours(spark, data_dir)
-    empty = spark.createDataFrame([], kept_hours(raw).schema)
-    return merge_hours(empty, raw)
+    """The hourly table after upserting the whole export into a new stored table."""
+    return upsert_hours(new_table_path(spark, "traffic_hours"), web_hours(spark, data_dir))
 
 
 def traffic_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ _CONF_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for this session's written tables and checkpoints."""
     path = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getConf().get(_CONF_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.getCheckpointDir():
+        # Spark adds a folder with a new name for every session to the one it was given
+        path = os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

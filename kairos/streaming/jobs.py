@@ -1,58 +1,58 @@
 """Streaming jobs: exports read as file streams, current-state tables kept up to date.
 
-Each job reads an export folder as a Structured Streaming file source, keeps its
-state in Spark's state store (checkpointed with the stream), and appends every
-micro-batch's changed rows to a changelog table partitioned by batch id.  The
-current table is the changelog read back with, per key, its newest row.
-
-Restarts: the checkpoint records which files were processed and the state of
-every key.  A batch that is re-run after a failure appends rows identical to its
-first attempt, and the newest-row rule makes such repeats harmless, so a stop
-and restart at any point gives the same final table.
-
-Both folders live under the session's shared checkpoint folder, at a path fixed
-by the job name and the source folder, so running a job again resumes it.  For
-large state, run the session with the RocksDB state store provider.
+Every answer here rests on a greatest version or a distinct set.  Both can be taken
+in parts, so the streams need no state: each micro-batch is reduced on its own
+and appended to a log, and the log is reduced again when it is read.  After a number of batches the
+log is compacted into one table, and reading starts from there.
+
+Restarts: the checkpoint records which files were processed.  A batch that runs
+again after a failure appends the same rows again, which the reduction
+removes, so a stop and restart at any point gives the same final table.
+
+Checkpoint and log live under the session's shared checkpoint folder, at a path fixed
+by the job's name and the source, so running a job again resumes it, also in another session.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kairos.functions.scalars import parse_hour
 from kairos.operators.latest import latest_per_key
-from kairos.plans.members import VERSION_ORDER, rejection_reason, normalized_email, normalized_status
+from kairos.plans.members import VERSION_ORDER, current_members, valid_members
+from kairos.plans.traffic import HOUR_ORDER, daily_traffic, hour_rows
 from kairos.session import checkpoint_root
-from kairos.sources.schemas import OPTIN_MEMBERS, SCHEMAS
+from kairos.sources.schemas import SCHEMAS
 from kairos.sources.tables import table_path
+from kairos.sources.versions import current_version, write_version
 
-FILES_PER_BATCH = 1
-MEASURES = ("pageViews", "organicSearches", "sessions")
+FILES_PER_BATCH = 1000
+#: Batches in the log before it is compacted.
+COMPACT_AFTER = 50
+#: Layout of the log; a change that makes old logs unreadable raises it, so that jobs start afresh.
+LAYOUT = 3
 
 
-# Version of each stream's state layout; a change to a stream's query that makes
-# old checkpoints unreadable bumps its version, so it starts a fresh folder.
-STATE_VERSIONS = {"member_current": 1, "optins_daily": 1, "traffic_daily": 2}
+def _file_system(spark: SparkSession, path: str):
+    """A path as the cluster's file system knows it, and that file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p), fs
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder of a job's checkpoint and changelog for one source and state version."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "streams", job, f"v{STATE_VERSIONS[job]}", tag)
+    """Stable folder of a job's checkpoint and log for one source."""
+    tag = hashlib.sha1(_file_system(spark, source)[0].toString().encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "streams", job, f"v{LAYOUT}", tag)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -65,156 +65,72 @@ def export_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
-def run_to_changelog(stream: DataFrame, folder: str, output_mode: str = "update") -> str:
-    """Run a stream over everything available, appending each batch's rows to a changelog."""
-    log_dir = os.path.join(folder, "changelog")
+def maintain(
+    rows: DataFrame, folder: str, reduce: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER
+) -> DataFrame:
+    """Run a stream over everything available and return the reduction of all rows it ever had.
+
+    ``reduce`` keeps the columns and must give the same result whether it is applied to all rows at once
+    or first to parts of them, in any order and more than once.
+    """
+    spark, log_dir, compacted = rows.sparkSession, os.path.join(folder, "log"), os.path.join(folder, "compacted")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(log_dir)
+        reduced = reduce(batch).select(*rows.columns, F.lit(batch_id).cast("long").alias("batch_id"))
+        reduced.write.mode("append").partitionBy("batch_id").parquet(log_dir)
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(append)
+        rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return log_dir
-
-
-def read_changelog(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
-    """The changelog rows, or an empty table when no batch has written yet."""
     if not _is_dir(spark, log_dir):
-        return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
-    return spark.read.parquet(log_dir)
-
-
-# ---------------------------------------------------------------------------
-# Current members
-
-
-def member_current_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+        return reduce(spark.createDataFrame([], rows.schema))
+    log = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(log_dir)
+    base = current_version(spark, compacted)
+    if base:
+        log = log.where(F.col("batch_id") > base.mark)
+    table = log.select(*rows.columns)
+    if base:
+        table = table.unionByName(spark.read.schema(rows.schema).parquet(base.path))
+    last = (query.lastProgress or {}).get("batchId", -1)
+    if last - (base.mark if base else -1) >= compact_after:
+        return write_version(reduce(table).select(*rows.columns), compacted, mark=last)
+    return reduce(table)
+
+
+def member_current_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The current-members table maintained from the member export read as a stream.
 
-    State: one row per member, its greatest version so far (a streaming
-    aggregate of ``max`` over the version order), so late or repeated rows
-    never change the answer.
+    The log holds each batch's latest version of its members.
     """
-    raw = export_stream(spark, data_dir, "optin_members")
-    valid = raw.where(rejection_reason().isNull()).withColumns(
-        {"email": normalized_email(F.col("email")), "status": normalized_status(F.col("status"))}
-    )
-    cols = [f.name for f in OPTIN_MEMBERS.fields]
-    fields = list(VERSION_ORDER) + [c for c in cols if c not in VERSION_ORDER and c != "member_id"]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("v")
-    current = valid.groupBy("member_id").agg(best).select("member_id", *[F.col(f"v.{c}").alias(c) for c in fields])
-    folder = stream_folder(spark, "member_current", data_dir)
-    log_dir = run_to_changelog(current, folder)
-    log = read_changelog(spark, log_dir, OPTIN_MEMBERS).drop("batch_id")
-    return latest_per_key(log.select(*cols), ["member_id"], VERSION_ORDER)
-
-
-# ---------------------------------------------------------------------------
-# Daily opt-ins
+    rows = valid_members(export_stream(spark, data_dir, "optin_members", files_per_batch))
+    current = maintain(rows, stream_folder(spark, "member_current", data_dir), current_members)
+    return current.select(*rows.columns)
 
 
-def optins_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def optins_daily_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily distinct opt-ins per list maintained from the member export read as a stream.
 
-    State: the distinct (list, day, member) triples seen (streaming
-    de-duplication) and a count per (list, day); each batch emits the updated
-    counts, which only grow, so the final count of a day is its greatest.
+    The log holds each batch's distinct (list, day, member) triples.
     """
-    raw = export_stream(spark, data_dir, "optin_members").where(F.col("optin_time").isNotNull())
-    counts = (
-        raw.select("list_id", "optin_time", "member_id")
-        .dropDuplicates(["list_id", "optin_time", "member_id"])
-        .groupBy("list_id", "optin_time")
-        .agg(F.count(F.lit(1)).alias("optins"))
-    )
-    folder = stream_folder(spark, "optins_daily", data_dir)
-    schema = T.StructType(
-        [T.StructField("list_id", T.LongType()), T.StructField("optin_time", T.DateType()), T.StructField("optins", T.LongType())]
-    )
-    log = read_changelog(spark, run_to_changelog(counts, folder), schema)
-    return log.groupBy("list_id", "optin_time").agg(F.max("optins").alias("optins"))
-
-
-# ---------------------------------------------------------------------------
-# Daily traffic
-
-_DAY_OUT = T.StructType(
-    [
-        T.StructField("property_id", T.LongType()),
-        T.StructField("dateHour", T.TimestampNTZType()),
-        *[T.StructField(m, T.LongType()) for m in MEASURES],
-    ]
-)
-_DAY_STATE = T.StructType([T.StructField("hours", T.StringType())])
-_ORDER = ["extracted_at", "pageViews", "sessions", "organicSearches"]
-
-
-def _winning_hours(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per hour, the row greatest by extract time, page views, sessions, organic searches (NULL lowest)."""
-    keys = []
-    for c in _ORDER:
-        keys += [f"__has_{c}", c]
-        rows[f"__has_{c}"] = rows[c].notna()
-    ordered = rows.sort_values(["hour", *keys], na_position="first", kind="mergesort")
-    best = ordered.groupby("hour", sort=False).tail(1)
-    return best.drop(columns=[f"__has_{c}" for c in _ORDER])
-
-
-def _update_month(key, batches, state):
-    """Merge a month's new hour rows into its state (at most 744 winning hours) and emit its daily sums."""
-    property_id, _month = key
-    parts = list(batches)
-    if state.exists:
-        saved = pd.DataFrame(json.loads(state.get[0]))
-        if len(saved):
-            saved["extracted_at"] = pd.to_datetime(saved["extracted_at"])
-            saved["hour"] = pd.to_datetime(saved["hour"])
-            parts.insert(0, saved)
-    typed = []
-    for part in parts:
-        if len(part):
-            frame = part[["hour", "extracted_at", *MEASURES]].copy()
-            frame[list(MEASURES)] = frame[list(MEASURES)].astype("Int64")
-            typed.append(frame)
-    rows = pd.concat(typed, ignore_index=True)
-    best = _winning_hours(rows)
-    saved = {
-        "hour": best["hour"].astype(str).tolist(),
-        "extracted_at": best["extracted_at"].astype(str).tolist(),
-        **{m: [None if pd.isna(v) else int(v) for v in best[m]] for m in MEASURES},
-    }
-    state.update((json.dumps(saved),))
-    days = best.assign(dateHour=best["hour"].dt.normalize()).groupby("dateHour", sort=True)
-    sums = days[list(MEASURES)].sum(min_count=1).reset_index()
-    sums.insert(0, "property_id", property_id)
-    for m in MEASURES:
-        sums[m] = sums[m].astype("Int64")
-    yield sums[["property_id", "dateHour", *MEASURES]]
-
-
-def traffic_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = export_stream(spark, data_dir, "optin_members", files_per_batch).where(F.col("optin_time").isNotNull())
+    rows = raw.select("list_id", "optin_time", "member_id")
+    seen = maintain(rows, stream_folder(spark, "optins_daily", data_dir), DataFrame.distinct)
+    return seen.groupBy("list_id", "optin_time").agg(F.count("member_id").alias("optins"))
+
+
+def traffic_daily_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily traffic sums per site maintained from the hourly export read as a stream.
 
-    State per (site, calendar month): that month's winning extract of each hour,
-    at most 744 small rows, so a re-extracted hour arriving late revises its
-    day's sums.  Keying the state by month keeps it bounded while calling the
-    Python merge once per changed site-month rather than once per site-day.
+    The log holds each batch's winning extract of every hour, so a late re-extract revises its day.
     """
-    raw = export_stream(spark, data_dir, "web_hours")
-    hours = raw.withColumn("hour", parse_hour(F.col("dateHour"))).where(F.col("hour").isNotNull())
-    hours = hours.select("property_id", F.trunc(F.to_date("hour"), "month").alias("month"), "hour", "extracted_at", *MEASURES)
-    days = hours.groupBy("property_id", "month").applyInPandasWithState(
-        _update_month, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.NoTimeout
+    rows = hour_rows(export_stream(spark, data_dir, "web_hours", files_per_batch))
+    kept = maintain(
+        rows,
+        stream_folder(spark, "traffic_daily", data_dir),
+        lambda hours: latest_per_key(hours, ["property_id", "hour"], HOUR_ORDER),
     )
-    folder = stream_folder(spark, "traffic_daily", data_dir)
-    log = read_changelog(spark, run_to_changelog(days, folder), _DAY_OUT)
-    latest = log.groupBy("property_id", "dateHour").agg(F.max("batch_id").alias("__b"))
-    return log.join(latest, ["property_id", "dateHour"]).where(F.col("batch_id") == F.col("__b")).select(
-        "property_id", "dateHour", *MEASURES
-    ).dropDuplicates(["property_id", "dateHour"])
+    return daily_traffic(kept)

@@ -9,6 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from kairos.plans import members, optins, revenue, traffic
+from kairos.sources.versions import current_version
 from kairos.streaming import jobs as streaming
 
 
@@ -96,7 +97,7 @@ def test_streams_resume_to_the_batch_result(spark, data_root, tmp_path):
         os.makedirs(export / f"{name}.parquet")
         for i, f in enumerate(files[name][:2]):
             shutil.copy(f, export / f"{name}.parquet" / f"part-{i}.parquet")
-    partial = streaming.member_current_stream(spark, str(export)).count()
+    partial = streaming.member_current_stream(spark, str(export), files_per_batch=1).count()
     streaming.optins_daily_stream(spark, str(export)).count()
     streaming.traffic_daily_stream(spark, str(export)).count()
     for name in SPLITS:
@@ -109,6 +110,27 @@ def test_streams_resume_to_the_batch_result(spark, data_root, tmp_path):
     assert rows(streaming.traffic_daily_stream(spark, str(export))) == rows(traffic.traffic_daily_series(spark, src))
 
 
+def test_compacted_log_gives_the_same_table(spark, data_root, tmp_path):
+    source, folder = str(tmp_path / "source"), str(tmp_path / "job")
+    for step in range(4):
+        spark.createDataFrame([(step,), (step + 1,), (0,)], "n long").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("n long").parquet(source)
+        seen = streaming.maintain(stream, folder, lambda df: df.distinct(), compact_after=2)
+        assert rows(seen) == [(n,) for n in range(step + 2)]
+    assert current_version(spark, f"{folder}/compacted").number == 2
+
+
+def test_stored_table_takes_exports_again_and_ignores_a_half_written_version(spark, data_root, tmp_path):
+    table, raw = str(tmp_path / "members"), members.members(spark, data(data_root))
+    whole = rows(members.current_members(members.valid_members(raw)))
+    members.upsert_members(table, raw.where(F.col("last_changed") >= "2023-01-01"))
+    os.makedirs(f"{table}/v2-0")  # what a job leaves that stops before its write is complete
+    assert current_version(spark, table).number == 1
+    members.upsert_members(table, raw)
+    assert rows(members.upsert_members(table, raw)) == whole
+    assert current_version(spark, table).number == 4
+
+
 def test_member_tables_are_written_once(spark, data_root, tmp_path):
     import pytest
 
