@@ -6,8 +6,8 @@ functions.  Neighbours in a tree that share the first ``min_depth`` values are c
 sorting puts the longest common prefixes side by side, a dense region is compared
 at greater depth than a sparse one.  Neighbours whose signatures disagree far more than
 those of linked documents do are left out, and the others are confirmed on their full
-shingle sets.  A first pass links closest neighbours and finds groups.  A second pass
-looks further along each tree, only for pairs that are still in different groups.
+shingle sets.  A first pass links closest neighbours in a few trees and finds groups.  A second pass
+looks further along all trees, only for pairs that are still in different groups.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from kairos.llm.words import find_words, hash_windows, hash_words, slices
 
 #: Trees and hash functions per tree.  A pair of similarity 0.8 shares its first 4 values in some tree with probability 0.99997.
 TREES, DEPTH, MIN_DEPTH = 20, 12, 4
-#: How many earlier neighbours in each tree are looked at, pass by pass.
-REACH = (2, 32)
+#: Pass by pass: how many trees are searched, and how many earlier neighbours in each.  A few nearest neighbours tie
+#: most of a large group together, so that the second pass has only its loose ends to look at.
+PASSES = ((4, 1), (TREES, 32))
 _HASHES = 96
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([21, t]).permutation(_HASHES)[:DEPTH] for t in range(TREES)])
@@ -166,11 +167,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     unique = unique.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
     rows = unique.withColumn("component", F.col("doc_id"))
     links, tried = None, None
-    for reach in REACH:
+    for trees, reach in PASSES:
         order = ["tree", "branch", "doc_id"]
         forest = rows.select("doc_id", "component", "signature").mapInArrow(
             _plant, "tree int, branch binary, doc_id long, component long, sketch binary"
-        )
+        ).where(F.col("tree") < trees)
         pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
         pairs = pairs.mapInArrow(_neighbours(reach, most_apart(percent)), "a long, b long").distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
