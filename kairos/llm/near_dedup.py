@@ -4,9 +4,8 @@ A document is the set of its word shingles.  Equal sets are merged first, so any
 copies counts once.  Each tree of the forest sorts all signatures by its own order of hash
 functions.  Neighbours in a tree that share the first ``min_depth`` values are candidates; since
 sorting puts the longest common prefixes side by side, a dense region is compared
-at greater depth than a sparse one.  Neighbours whose signatures disagree far more than
-those of linked documents do are left out, and the others are confirmed on their full
-shingle sets.  A first pass links closest neighbours in a few trees and finds groups.  A second pass
+at greater depth than a sparse one.  Neighbours whose sketches show that too few shingles are
+common are left out, and the others are confirmed on their full shingle sets.  A first pass links closest neighbours in a few trees and finds groups.  A second pass
 looks further along all trees, only for pairs that are still in different groups.
 """
 
@@ -30,6 +29,8 @@ TREES, DEPTH, MIN_DEPTH = 20, 12, 4
 #: most of a large group together, so that the second pass has only its loose ends to look at.
 PASSES = ((4, 1), (TREES, 32))
 _HASHES = 96
+#: Bits of a set's parity sketch: each shingle flips one.  Sets of up to about a thousand shingles are told apart well by it.
+PARITY_BITS = 512
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, _HASHES, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.array([np.random.default_rng([21, t]).permutation(_HASHES)[:DEPTH] for t in range(TREES)])
 
@@ -54,6 +55,14 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(">u2")
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For every bit whether an odd number of shingles falls on it.
+
+    A shingle that only one of two sets has flips one bit, so two sketches never differ in more bits than the sets in shingles.
+    """
+    return np.packbits((np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8))
+
+
 def most_apart(percent: int) -> int:
     """How many values of two sketches may differ when the sets have ``percent`` % in common.
 
@@ -67,25 +76,33 @@ def most_apart(percent: int) -> int:
 def _sign(words_per_shingle: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, parities = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words_per_shingle):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
+                parities.append(_parity(shingles).tobytes() if len(shingles) else None)
+            binaries = [pa.array(values, pa.binary()) for values in (digests, signatures, parities)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "signature"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *binaries],
+                ["doc_id", "n_shingles", "digest", "signature", "parity"],
             )
 
     return sign
 
 
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every signature a row in each tree: its values in the tree's order, and as sketch the last two bits of all values."""
+    """For every signature a row in each tree: its values in the tree's order, and a sketch.
+
+    The sketch is the size of the set, its parity sketch and the last two bits of all values.
+    """
     for batch in (whole.slice(at, 4096) for whole in batches for at in range(0, whole.num_rows, 4096)):
         signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(-1, _HASHES)
         low = np.unpackbits(signatures.astype(np.uint8)[:, :, None], axis=2)[:, :, 6:]
-        sketches = pa.array([row.tobytes() for row in np.packbits(low.reshape(len(low), -1), axis=1)], pa.binary())
+        low = np.packbits(low.reshape(len(low), -1), axis=1)
+        parities = np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint8).reshape(len(low), -1)
+        sizes = batch.column("n_shingles").to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
+        sketches = pa.array([row.tobytes() for row in np.hstack([sizes, parities, low])], pa.binary())
         for tree, order in enumerate(_ORDERS):
             branches = pa.array([row.tobytes() for row in signatures[:, order]], pa.binary())
             trees = pa.array(np.full(len(low), tree, np.int32))
@@ -95,13 +112,13 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _neighbours(reach: int, apart: int):
+def _neighbours(reach: int, percent: int):
     """Pairs of a sorted run of (tree, branch, doc_id, component, sketch).
 
-    Each row is paired with those of the ``reach`` rows before it that are in the same region and of another component, and
-    whose sketches differ in ``apart`` values at most.
+    Each row is paired with those of the ``reach`` rows before it that are in the same region and of another component, unless
+    the sketches rule out that the sets have ``percent`` % in common.
     """
-    low_bits = np.uint64(0x5555555555555555)
+    low_bits, apart, values = np.uint64(0x5555555555555555), most_apart(percent), 1 + PARITY_BITS // 64
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -121,7 +138,10 @@ def _neighbours(reach: int, apart: int):
                 row = np.flatnonzero((key[back:] == key[:-back]).all(1) & (ids[back:, 1] != ids[:-back, 1])) + back
                 row = row[row >= seen]  # earlier rows have had their turn
                 bits = sketch[row] ^ sketch[row - back]
-                row = row[np.bitwise_count((bits | bits >> np.uint64(1)) & low_bits).sum(1) <= apart]
+                flipped = np.bitwise_count(bits[:, 1:values]).sum(1, dtype=np.int64)
+                sizes = (sketch[row, 0] + sketch[row - back, 0]).astype(np.int64)
+                differ = np.bitwise_count((bits[:, values:] | bits[:, values:] >> np.uint64(1)) & low_bits).sum(1)
+                row = row[((100 + percent) * flipped <= (100 - percent) * sizes) & (differ <= apart)]
                 found.append(np.column_stack([ids[row, 0], ids[row - back, 0]]))
             tail = key[-reach:], ids[-reach:], sketch[-reach:]
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -158,28 +178,30 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     """
     signed = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, signature binary"
+            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, signature binary, parity binary"
         ),
         "signatures",
     )
     heads = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("head")), "equal_sets")
     unique = signed.join(heads, (signed["doc_id"] == heads["head"]) & (signed["digest"] == heads["digest"]), "left_semi")
-    unique = unique.dropDuplicates(["doc_id", "digest"]).select("doc_id", "signature")
+    unique = unique.dropDuplicates(["doc_id", "digest"]).select("doc_id", "n_shingles", "signature", "parity")
     rows = unique.withColumn("component", F.col("doc_id"))
     links, tried = None, None
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for trees, reach in PASSES:
         order = ["tree", "branch", "doc_id"]
-        forest = rows.select("doc_id", "component", "signature").mapInArrow(
+        forest = rows.select("doc_id", "component", "n_shingles", "signature", "parity").mapInArrow(
             _plant, "tree int, branch binary, doc_id long, component long, sketch binary"
         ).where(F.col("tree") < trees)
         pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
-        pairs = pairs.mapInArrow(_neighbours(reach, most_apart(percent)), "a long, b long").distinct()
+        pairs = pairs.mapInArrow(_neighbours(reach, percent), "a long, b long").distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         # written first, so that its size is known when the join is planned: a small one spares the shuffle of all texts
         near = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
         texts = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
         confirmed = stored(
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            pairs.repartition(tasks, "a")  # few bytes, but much work for each pair
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_confirm(words_per_shingle, percent), "a long, b long"),
             "links",

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from kairos.llm.components import connected_components
-from kairos.llm.near_dedup import near_duplicates
+from kairos.llm.near_dedup import _parity, near_duplicates
 from kairos.llm.substring_dedup import remove_repeats
 from tests.llm.rows import documents, odd_documents
 
@@ -50,6 +51,15 @@ def test_groups_match_all_pairs(spark, shingle, percent):
         assert (r.component_id, r.n_shingles, r.kept) == (label[r.doc_id], sizes[r.doc_id], label[r.doc_id] == r.doc_id)
 
 
+def test_parity_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(4)
+    for common, apart in [(0, 1), (150, 20), (150, 60), (3000, 900)]:
+        values = np.unique(rng.integers(0, 2**63, common + apart, dtype=np.uint64))
+        one, two = values[: common + apart // 2], np.concatenate([values[:common], values[common + apart // 2 :]])
+        flipped = int(np.bitwise_count(_parity(one) ^ _parity(two)).sum())
+        assert flipped <= apart and flipped % 2 == apart % 2 and (apart > 60 or flipped >= 0.7 * apart)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = chain + [(7, i) for i in range(8, 30)] + [(5, 5), (201, 200), (200, 201), (None, 3)]
