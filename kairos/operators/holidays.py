@@ -68,13 +68,12 @@ def _observed(d: Column, saturday_back: bool = True) -> Column:
     return F.when(dow == 1, F.date_add(d, 1)).when(dow == 7, sat).otherwise(d)
 
 
-def nyse_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
-    """``(date, holiday_name)``: observed NYSE holidays of every year in ``years``.
+def _nyse_rules(y: Column) -> Column:
+    """An array of ``(holiday_name, date)``: the observed NYSE holidays of year ``y``, with NULL dates for those not observed.
 
     A Saturday New Year's Day is not observed (the Friday before belongs to the
     previous year), so every observed date lies in its own year.
     """
-    y = F.col(year_col).cast("int")
 
     def rule(name: str, day: Column, since: int | None = None) -> Column:
         ok = y >= since if since is not None else F.lit(True)
@@ -83,7 +82,7 @@ def nyse_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
     def fixed(m: int, d: int) -> Column:
         return F.make_date(y, F.lit(m), F.lit(d))
 
-    rules = [
+    return F.array(
         rule(NEW_YEARS_DAY, _observed(fixed(1, 1), saturday_back=False)),
         rule(MLK_DAY, _nth_weekday(y, 1, "Mon", 3), MLK_FIRST_YEAR),
         rule(WASHINGTONS_BIRTHDAY, _nth_weekday(y, 2, "Mon", 3)),
@@ -94,11 +93,31 @@ def nyse_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
         rule(LABOR_DAY, _nth_weekday(y, 9, "Mon", 1)),
         rule(THANKSGIVING_DAY, _nth_weekday(y, 11, "Thu", 4)),
         rule(CHRISTMAS_DAY, _observed(fixed(12, 25))),
-    ]
-    out = years.select(F.explode(F.array(*rules)).alias("h")).select("h.date", "h.holiday_name")
+    )
+
+
+def nyse_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
+    """``(date, holiday_name)``: observed NYSE holidays of every year in ``years``."""
+    rules = _nyse_rules(F.col(year_col).cast("int"))
+    out = years.select(F.explode(rules).alias("h")).select("h.date", "h.holiday_name")
     return out.where(F.col("date").isNotNull())
 
 
+def nyse_features(df: DataFrame, time_col: str) -> DataFrame:
+    """Add ``is_holiday`` (1 or 0) and ``holiday_name`` (NULL when none) by the NYSE rules of each row's own year.
+
+    Needs neither a calendar nor a join, so ``df`` is read once.
+    """
+    day = F.col(time_col).cast(T.DateType())
+    found = F.filter(_nyse_rules(F.year(day)), lambda h: h["date"] == day)
+    names = F.array_sort(F.transform(found, lambda h: h["holiday_name"]))
+    return df.select(
+        "*",
+        F.when(F.size(names) > 0, F.lit(1)).otherwise(F.lit(0)).alias("is_holiday"),
+        F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("holiday_name"),
+    )
+
+
 def year_span(df: DataFrame, date_col: str) -> DataFrame:
     """Years from the least to the greatest year of a date column: one small row per year."""
     span = df.agg(F.min(F.year(F.col(date_col))).alias("lo"), F.max(F.year(F.col(date_col))).alias("hi"))

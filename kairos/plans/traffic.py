@@ -16,7 +16,7 @@ from kairos.functions.scalars import log1p, parse_hour, time_as_number, weekday_
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.correlation import acf_pacf, lagged_products
 from kairos.operators.forecast import forecast, trend_fit
-from kairos.operators.holidays import holiday_features, nyse_holidays, year_span
+from kairos.operators.holidays import holiday_features, nyse_features
 from kairos.operators.index import future_frame
 from kairos.operators.join import join_by_time
 from kairos.operators.latest import latest_per_key, merge_latest
@@ -224,10 +224,7 @@ def pageviews_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_signature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic tagged with NYSE holiday features."""
-    daily = daily_traffic_series(spark, data_dir)
-    years = year_span(daily.select(F.col("dateHour").cast(T.DateType()).alias("d")), "d")
-    # at most ten holidays per year of the data's span
-    return holiday_features(daily, "dateHour", nyse_holidays(years), broadcast=True)
+    return nyse_features(daily_traffic_series(spark, data_dir), "dateHour")
 
 
 def closure_day_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kairos.operators.holidays import holiday_features, nyse_holidays
+from kairos.operators.holidays import holiday_features, nyse_features, nyse_holidays
 from kairos.operators.index import future_frame, infer_step, make_index
 
 D = dt.date
@@ -35,6 +35,14 @@ def test_juneteenth_and_observed_rules(spark):
     assert (D(2021, 12, 24), "Christmas Day") in cal and (D(2023, 1, 2), "New Year's Day") in cal
 
 
+def test_nyse_features_of_own_year(spark):
+    days = [dt.date(2021, 12, 31), dt.date(2022, 1, 1), dt.date(2023, 1, 2), dt.date(2024, 3, 29), dt.date(2021, 6, 18), None]
+    rows = nyse_features(spark.createDataFrame([(d,) for d in days], "d date"), "d").collect()
+    found = {r.d: (r.is_holiday, r.holiday_name) for r in rows}
+    assert len(rows) == len(days) and found[dt.date(2024, 3, 29)] == (1, "Good Friday")
+    assert found[dt.date(2023, 1, 2)][0] == 1 and all(found[days[i]] == (0, None) for i in (0, 1, 4, 5))
+
+
 def test_holiday_features_never_add_rows(spark):
     facts = spark.createDataFrame([(1, dt.datetime(2023, 11, 24)), (1, dt.datetime(2023, 11, 25))], "k long, t timestamp_ntz")
     cal = spark.createDataFrame([(D(2023, 11, 24), "B"), (D(2023, 11, 24), "A"), (D(2023, 11, 24), "A")], "date date, holiday_name string")

@@ -89,6 +89,11 @@ def test_null_times_form_their_own_bucket_and_get_no_spine(spark):
     assert padded.count() == 4 and padded.where("d IS NULL").count() == 1
 
 
+def test_holiday_features_read_the_traffic_once(spark, data_root):
+    df = traffic.holiday_signature_features(spark, os.path.join(data_root, "sf0.001"))
+    assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_slices_push_their_bounds_into_the_scan(spark, data_root):
     df = optins.optins_one_month(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
