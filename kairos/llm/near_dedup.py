@@ -6,12 +6,14 @@ functions.  Neighbours in a tree that share the first ``min_depth`` values are c
 sorting puts the longest common prefixes side by side, a dense region is compared
 at greater depth than a sparse one.  Neighbours whose sketches show that too few shingles are
 common are left out, and the others are confirmed on their full shingle sets.  A first pass links closest neighbours in a few trees and finds groups.  A second pass
-looks further along all trees, only for pairs that are still in different groups.
+looks further along all trees, only for pairs that are still in different groups.  A last pass
+takes whole regions, however large, and compares all their documents that are still in different groups.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,8 @@ TREES, DEPTH, MIN_DEPTH = 20, 12, 4
 #: Pass by pass: how many trees are searched, and how many earlier neighbours in each.  A few nearest neighbours tie
 #: most of a large group together, so that the second pass has only its loose ends to look at.
 PASSES = ((4, 1), (TREES, 32))
+#: Rows of a region that are compared in one go with as many others; larger regions are dealt into blocks of about this size.
+BLOCK = 2048
 _HASHES = 96
 #: Bits of a set's parity sketch: each shingle flips one.  Sets of up to about a thousand shingles are told apart well by it.
 PARITY_BITS = 512
@@ -150,6 +154,89 @@ def _neighbours(reach: int, percent: int):
     return pair_up
 
 
+def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The region of every document in each tree: its first ``MIN_DEPTH`` values there as one number."""
+    for batch in (whole.slice(at, 4096) for whole in batches for at in range(0, whole.num_rows, 4096)):
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(-1, _HASHES)
+        regions = np.ascontiguousarray(signatures[:, _ORDERS[:, :MIN_DEPTH]]).view(">i8").astype(np.int64)
+        ids = [np.repeat(batch.column(c).to_numpy(), TREES) for c in ("doc_id", "component")]
+        trees = np.tile(np.arange(TREES, dtype=np.int32), batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values) for values in (trees, regions.ravel(), *ids)], ["tree", "region", "doc_id", "component"]
+        )
+
+
+def _meet(percent: int):
+    """All pairs between the two blocks of every cell, or within its only one, that are of different components.
+
+    Rows are sorted by cell.  Pairs are left out when their sketches rule out that the sets have ``percent`` % in common.
+    """
+    apart = most_apart(percent)
+
+    def sketches(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        ids, components, sizes = (rows.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        parity = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint8).reshape(len(ids), -1)
+        parity = np.unpackbits(parity, axis=1).astype(np.float32)
+        low = np.frombuffer(b"".join(rows.column("signature").to_pylist()), ">u2").reshape(len(ids), -1) & 3
+        low = (low[:, :, None] == np.arange(4)).reshape(len(ids), -1).astype(np.float32)
+        return ids, components, (100 + percent) * parity.sum(1, dtype=np.float64) - (100 - percent) * sizes, parity, low
+
+    def compare(cell: pa.Table) -> np.ndarray:
+        ids, components, least, parity, low = sketches(cell)
+        blocks = cell.column("block").to_numpy()
+        one, two = np.flatnonzero(blocks == cell["low"][0].as_py()), np.flatnonzero(blocks == cell["high"][0].as_py())
+        found = [np.empty((0, 2), np.int64)]
+        for part in (one[at : at + 512] for at in range(0, len(one), 512)):
+            # bits that differ are those of both sets less twice the common ones
+            near = 2 * (100 + percent) * (parity[part] @ parity[two].T) >= least[part, None] + least[two]
+            near &= (components[part, None] != components[two]) & (_HASHES - low[part] @ low[two].T <= apart)
+            x, y = np.nonzero(near)
+            found.append(np.column_stack([ids[part[x]], ids[two[y]]]))
+        return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rows = pa.Table.from_batches([batch])
+                rest = rows if rest is None else pa.concat_tables([rest, rows])
+            if rest is None or not rest.num_rows:
+                continue
+            key = np.column_stack([rest.column(c).to_numpy() for c in ("tree", "region", "low", "high")])
+            ends = [*(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), *([len(key)] if batch is None else [])]
+            for first, stop in itertools.pairwise([0, *ends]):
+                pairs = compare(rest.slice(first, stop - first))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            rest = rest.slice(ends[-1] if ends else 0)
+
+    return meet
+
+
+def _in_whole_regions(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of every two documents that share a region in some tree and are of different components.
+
+    A region of up to ``BLOCK`` rows is one cell.  A larger one is dealt into blocks, and every two blocks meet in a cell of their
+    own, so that many tasks share the work.  Its largest component has blocks apart, which need not meet each other.
+    """
+    region = ["tree", "region"]
+    leaves = rows.select("doc_id", "component", "signature").mapInArrow(_leaves, "tree int, region long, doc_id long, component long")
+    leaves = stored(leaves, "leaves")
+    mixed = leaves.groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*region)
+    mixed = mixed.agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+    mixed = stored(mixed.where((F.col("components") > 1) & (F.col("n") > PASSES[-1][1])), "mixed_regions")
+    is_main, whole = F.col("component") == F.col("main.component"), F.col("n") <= BLOCK
+    others, mains = F.ceil((F.col("n") - F.col("main.n")) / BLOCK), F.ceil(F.col("main.n") / BLOCK)
+    ticket = F.xxhash64("doc_id")
+    block = F.when(whole, 0).when(is_main, others + F.pmod(ticket, mains)).otherwise(F.pmod(ticket, others)).cast("int")
+    last = F.when(whole, 0).when(is_main, others - 1).otherwise(others + mains - 1).cast("int")
+    members = leaves.join(mixed, region).select(*region, "doc_id", "component", block.alias("block"), last.alias("last"))
+    cells = stored(members, "members").join(rows.select("doc_id", "n_shingles", "signature", "parity"), "doc_id")
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    cells = cells.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    cell = [*region, "low", "high"]
+    return cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(_meet(percent), "a long, b long")
+
+
 def _confirm(words_per_shingle: int, percent: int):
     """Keep the pairs whose texts have 100 * intersection >= percent * union."""
 
@@ -167,6 +254,16 @@ def _confirm(words_per_shingle: int, percent: int):
     return confirm
 
 
+def _along_trees(rows: DataFrame, trees: int, reach: int, percent: int) -> DataFrame:
+    """Pairs of different components among the ``reach`` nearest rows of the first ``trees`` trees."""
+    order = ["tree", "branch", "doc_id"]
+    forest = rows.select("doc_id", "component", "n_shingles", "signature", "parity").mapInArrow(
+        _plant, "tree int, branch binary, doc_id long, component long, sketch binary"
+    ).where(F.col("tree") < trees)
+    pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
+    return pairs.mapInArrow(_neighbours(reach, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -188,19 +285,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     rows = unique.withColumn("component", F.col("doc_id"))
     links, tried = None, None
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for trees, reach in PASSES:
-        order = ["tree", "branch", "doc_id"]
-        forest = rows.select("doc_id", "component", "n_shingles", "signature", "parity").mapInArrow(
-            _plant, "tree int, branch binary, doc_id long, component long, sketch binary"
-        ).where(F.col("tree") < trees)
-        pairs = forest.repartitionByRange(*order).sortWithinPartitions(*order)
-        pairs = pairs.mapInArrow(_neighbours(reach, percent), "a long, b long").distinct()
+    for trees, reach in (*PASSES, (TREES, None)):
+        pairs = _along_trees(rows, trees, reach, percent) if reach else _in_whole_regions(rows, percent)
+        pairs = pairs.distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         # written first, so that its size is known when the join is planned: a small one spares the shuffle of all texts
         near = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
         texts = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
         confirmed = stored(
-            pairs.repartition(tasks, "a")  # few bytes, but much work for each pair
+            pairs.repartition(tasks, "a", "b")  # few bytes, but much work for each pair, and one document can be in most of them
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_confirm(words_per_shingle, percent), "a long, b long"),
@@ -208,7 +301,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         )
         links = confirmed if links is None else links.unionByName(confirmed)
         components = connected_components(links)
-        tried, found = pairs, components.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        found = components.select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
         rows = unique.join(found, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id"))
     return (
         signed.select("doc_id", "n_shingles", "digest")

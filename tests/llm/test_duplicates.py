@@ -51,6 +51,20 @@ def test_groups_match_all_pairs(spark, shingle, percent):
         assert (r.component_id, r.n_shingles, r.kept) == (label[r.doc_id], sizes[r.doc_id], label[r.doc_id] == r.doc_id)
 
 
+def test_original_meets_thousands_of_versions(spark):
+    """Versions that are each linked to the original, document 1500, but not to one another."""
+    rng, words = random.Random(9), 240
+    base = [f"w{i}" for i in range(words)]
+    texts = []
+    for i in range(3000):
+        text = list(base)
+        for at in [rng.randrange(24) + 24 * k for k in rng.sample(range(10), 4)] if i != 1500 else []:
+            text[at] = f"x{i}"
+        texts.append(" ".join(text))
+    found = near_duplicates(documents(spark, texts).repartition(8), 5, 84).collect()
+    assert len(found) == 3000 and {r.component_id for r in found} == {0}
+
+
 def test_parity_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(4)
     for common, apart in [(0, 1), (150, 20), (150, 60), (3000, 900)]:
