@@ -8,6 +8,7 @@ at greater depth than a sparse one.  Neighbours whose sketches show that too few
 common are left out, and the others are confirmed on their full shingle sets.  A first pass links closest neighbours in a few trees and finds groups.  A second pass
 looks further along all trees, only for pairs that are still in different groups.  A last pass
 takes whole regions, however large, and compares all their documents that are still in different groups.
+It also finds neighbours that the first passes miss because a border between two tasks runs between them.
 """
 
 from __future__ import annotations
@@ -223,7 +224,7 @@ def _in_whole_regions(rows: DataFrame, percent: int) -> DataFrame:
     leaves = stored(leaves, "leaves")
     mixed = leaves.groupBy(*region, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*region)
     mixed = mixed.agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
-    mixed = stored(mixed.where((F.col("components") > 1) & (F.col("n") > PASSES[-1][1])), "mixed_regions")
+    mixed = stored(mixed.where("components > 1"), "mixed_regions")
     is_main, whole = F.col("component") == F.col("main.component"), F.col("n") <= BLOCK
     others, mains = F.ceil((F.col("n") - F.col("main.n")) / BLOCK), F.ceil(F.col("main.n") / BLOCK)
     ticket = F.xxhash64("doc_id")

@@ -65,6 +65,21 @@ def test_original_meets_thousands_of_versions(spark):
     assert len(found) == 3000 and {r.component_id for r in found} == {0}
 
 
+def test_neighbours_in_different_tasks_are_linked(spark):
+    """With more tasks than rows, no task holds two neighbours."""
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    text = " ".join(f"w{i}" for i in range(200))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_duplicates(documents(spark, [text, text + " more"])).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r.component_id for r in found] == [0, 0]
+
+
 def test_parity_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(4)
     for common, apart in [(0, 1), (150, 20), (150, 60), (3000, 900)]:
