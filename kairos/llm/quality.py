@@ -27,7 +27,12 @@ LEVEL = 3
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    pieces = [t[i : i + SAMPLE_BYTES] for t in texts for i in range(0, min(len(t), 8 * SAMPLE_BYTES), SAMPLE_BYTES)]
+    """A dictionary from up to eight pieces of every text, spread evenly from its start to its end."""
+    pieces = []
+    for t in texts:
+        n = min(-(-len(t) // SAMPLE_BYTES), 8)
+        starts = [i * (len(t) - SAMPLE_BYTES) // (n - 1) for i in range(n)] if n > 1 else [0] * n
+        pieces += [t[i : i + SAMPLE_BYTES] for i in starts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too few pieces to choose from: take them as they are

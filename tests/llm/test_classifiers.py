@@ -44,6 +44,13 @@ def test_quality_of_held_out_texts(spark, mixed):
     assert np.mean([r.predicted == good[r.doc_id] for r in rows]) > 0.95
 
 
+def test_quality_dictionaries_learn_from_whole_texts():
+    """The texts are made up: a long header that all share, then words of their own."""
+    rng = random.Random(1)
+    texts = [b"header " * 400 + b" ".join(b"late%d" % rng.randrange(300) for _ in range(400)) for _ in range(60)]
+    assert b"late" in quality._dictionary(texts)
+
+
 def test_quality_never_learns_from_held_out_labels(spark, mixed):
     docs, labels, _, _ = mixed
     model = quality.train_quality(docs, labels)
