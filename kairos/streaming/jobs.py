@@ -65,6 +65,13 @@ def export_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
+def _last_batch(spark: SparkSession, log_dir: str) -> int:
+    """The greatest batch in a log, which is partitioned by batch_id; -1 when it has none."""
+    p, fs = _file_system(spark, log_dir)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return max((int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")), default=-1)
+
+
 def maintain(
     rows: DataFrame, folder: str, reduce: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER
 ) -> DataFrame:
@@ -79,13 +86,13 @@ def maintain(
         reduced = reduce(batch).select(*rows.columns, F.lit(batch_id).cast("long").alias("batch_id"))
         reduced.write.mode("append").partitionBy("batch_id").parquet(log_dir)
 
-    query = (
+    (
         rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    query.awaitTermination()
     if not _is_dir(spark, log_dir):
         return reduce(spark.createDataFrame([], rows.schema))
     log = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(log_dir)
@@ -95,7 +102,8 @@ def maintain(
     table = log.select(*rows.columns)
     if base:
         table = table.unionByName(spark.read.schema(rows.schema).parquet(base.path))
-    last = (query.lastProgress or {}).get("batchId", -1)
+    # taken from the log itself: a run without new files reports the number that the next batch will have
+    last = _last_batch(spark, log_dir)
     if last - (base.mark if base else -1) >= compact_after:
         return write_version(reduce(table).select(*rows.columns), compacted, mark=last)
     return reduce(table)

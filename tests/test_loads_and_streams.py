@@ -6,6 +6,7 @@ import math
 import os
 import shutil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kairos.plans import members, optins, revenue, traffic
@@ -120,6 +121,20 @@ def test_compacted_log_gives_the_same_table(spark, data_root, tmp_path):
     assert current_version(spark, f"{folder}/compacted").number == 2
 
 
+def test_runs_without_new_files_lose_no_later_batch(spark, tmp_path):
+    source, folder = str(tmp_path / "source"), str(tmp_path / "job")
+    seen = set()
+    for step, new in enumerate([True, False, True, True, False, False, True, False, True, True]):
+        session = spark if step % 2 else spark.newSession()
+        if new:
+            session.createDataFrame([(step,), (-1,)], "n long").coalesce(1).write.mode("append").parquet(source)
+            seen |= {step, -1}
+        stream = session.readStream.schema("n long").parquet(source)
+        table = streaming.maintain(stream, folder, DataFrame.distinct, compact_after=2)
+        assert rows(table) == sorted(((n,) for n in seen), key=str)
+    assert current_version(spark, f"{folder}/compacted").mark <= 5  # six batches had rows
+
+
 def test_stored_table_takes_exports_again_and_ignores_a_half_written_version(spark, data_root, tmp_path):
     table, raw = str(tmp_path / "members"), members.members(spark, data(data_root))
     whole = rows(members.current_members(members.valid_members(raw)))

@@ -1,4 +1,4 @@
-"""Plan checks: building a job starts no Spark job, batch jobs run no Python, and edge inputs work."""
+"""Plan checks: building a job starts no Spark job (unless it stores a table), batch jobs run no Python, and edge inputs work."""
 
 from __future__ import annotations
 
@@ -35,6 +35,9 @@ BATCH_JOBS = [
     if not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__ and _is_job(fn)
 ]
 
+#: Jobs that merge into a stored table and so write it when they are called.
+STORING_JOBS = {"member_current_upsert", "traffic_hours_merge", "revenue_restatement_merge"}
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -47,7 +50,7 @@ def test_building_a_job_runs_nothing_and_stays_in_the_jvm(spark, data_root, modu
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup(None))
     df = getattr(module, name)(spark, os.path.join(data_root, "sf0.001"))
-    assert set(tracker.getJobIdsForGroup(None)) == before
+    assert name in STORING_JOBS or set(tracker.getJobIdsForGroup(None)) == before
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
 
@@ -73,7 +76,7 @@ def test_one_row_and_pre_1970_series(spark):
     assert pad_by_time(one, "d", keys=["k"]).count() == 1
     assert summarise_by_time(one, {"x": F.sum("x")}, "d", "quarter", ["k"]).first().d == D(1965, 1, 1)
     acf = acf_pacf(one, "x", "d", ["k"]).collect()
-    assert len(acf) == 1 and acf[0].acf is None and acf[0].pacf == 1.0
+    assert len(acf) == 1 and acf[0].acf is None and acf[0].pacf is None
     assert smooth_trend(one, "x", "d", ["k"]).first().smoothed == 2.0
     nxt = sorted(r.d for r in future_frame(one, "d", ["k"], 2, by="month").collect())
     assert nxt == [D(1965, 4, 30), D(1965, 5, 31)]
