@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kairos.llm import bpe, exact_dedup, host_rules, language, mixture, near_dedup, personal_data, quality, sharding, substring_dedup
+from kairos.llm import bpe, exact_dedup, host_rules, language, mixture, near_dedup, personal_data, quality, sharding, substring_dedup, whitening
 from kairos.llm.tables import read
 
 #: Names of the output shards that documents are placed on.
@@ -61,3 +61,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in every document."""
     return personal_data.find_personal_data(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings to their eight main components.  An offset keeps their fixed-point entries positive."""
+    vectors = read(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, form=whitening.FixedPoint(1024, 100_000)))
