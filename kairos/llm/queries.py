@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kairos.llm import bpe, exact_dedup, host_rules, language, mixture, near_dedup, personal_data, quality, sharding, substring_dedup, whitening
+from kairos.llm import (
+    bpe,
+    exact_dedup,
+    host_rules,
+    language,
+    mixture,
+    near_dedup,
+    personal_data,
+    quality,
+    sharding,
+    shingle_join,
+    substring_dedup,
+    whitening,
+)
 from kairos.llm.tables import read
 
 #: Names of the output shards that documents are placed on.
@@ -63,6 +76,11 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.find_personal_data(read(spark, data_dir, "documents"))
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their five-word shingles."""
+    return shingle_join.similar_documents(read(spark, data_dir, "documents"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whiten all embeddings to their eight main components.  An offset keeps their fixed-point entries positive."""
     vectors = read(spark, data_dir, "embeddings")
