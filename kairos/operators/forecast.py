@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kairos.functions.scalars import time_as_number, weekday_number
 from kairos.operators._common import dtype_of, key_list, time_column
-from kairos.functions.periods import add_period, steps_between
+from kairos.operators.index import extend_series
 
 
 def weekday_moments(df: DataFrame, value_col: str, time_col: str, keys: list[str]) -> DataFrame:
@@ -89,18 +89,8 @@ def forecast(
     part = ["__all"] if one else ks
     dtype = dtype_of(history, t)
     series = Window.partitionBy(*part)
-    latest_first = Window.partitionBy(*part).orderBy(F.col(t).desc_nulls_last())
     rows = src.select(*part, t, F.col(value_col).cast("double").alias(value_col))
-    rows = rows.withColumn("__last", F.max(t).over(series)).withColumn("__rank", F.row_number().over(latest_first))
-    last = F.col("__last")
-    count = steps_between(last, add_period(last, horizon, dtype), by, dtype)
-    future = F.transform(
-        F.sequence(F.lit(1).cast("long"), F.greatest(count, F.lit(1).cast("long"))),
-        lambda k: F.struct(add_period(last, by, dtype, k).alias(t), F.lit(None).cast("double").alias(value_col), F.lit("prediction").alias(type_col)),
-    )
-    own = F.array(F.struct(F.col(t).alias(t), F.col(value_col).alias(value_col), F.lit("actual").alias(type_col)))
-    emits = F.when((F.col("__rank") == 1) & last.isNotNull() & (count >= 1), F.concat(own, future)).otherwise(own)
-    rows = rows.select(*part, F.explode(emits).alias("__e")).select(*part, F.col(f"__e.{t}").alias(t), f"__e.{value_col}", f"__e.{type_col}")
+    rows = extend_series(rows, t, part, horizon, by, type_col, ("actual", "prediction"))
 
     fit_y = F.when((F.col(type_col) == "actual") & F.col(t).isNotNull(), F.col(value_col))
     tt = time_as_number(F.col(t), dtype)

@@ -26,6 +26,20 @@ LABOR_DAY = "Labor Day"
 THANKSGIVING_DAY = "Thanksgiving Day"
 CHRISTMAS_DAY = "Christmas Day"
 
+#: Names of the 0/1 columns that models take, by holiday.
+FLAG_COLUMNS = {
+    NEW_YEARS_DAY: "new_years_day",
+    MLK_DAY: "mlk_day",
+    WASHINGTONS_BIRTHDAY: "washingtons_birthday",
+    GOOD_FRIDAY: "good_friday",
+    MEMORIAL_DAY: "memorial_day",
+    JUNETEENTH: "juneteenth",
+    INDEPENDENCE_DAY: "independence_day",
+    LABOR_DAY: "labor_day",
+    THANKSGIVING_DAY: "thanksgiving_day",
+    CHRISTMAS_DAY: "christmas_day",
+}
+
 MLK_FIRST_YEAR = 1998
 JUNETEENTH_FIRST_YEAR = 2022
 
@@ -118,6 +132,18 @@ def nyse_features(df: DataFrame, time_col: str) -> DataFrame:
     )
 
 
+def nyse_flags(df: DataFrame, time_col: str) -> DataFrame:
+    """Add one 0/1 column per NYSE holiday, 1 on the day it is observed; the form that models take.
+
+    Like :func:`nyse_features` it works from each row's own year, so it serves history and future rows alike.
+    """
+    day = F.col(time_col).cast(T.DateType())
+    found = F.filter(_nyse_rules(F.year(day)), lambda h: h["date"] == day)
+    tagged = df.withColumn("__names", F.transform(found, lambda h: h["holiday_name"]))
+    flags = {c: F.coalesce(F.array_contains("__names", name), F.lit(False)).cast("int") for name, c in FLAG_COLUMNS.items()}
+    return tagged.select(*df.columns, *[flag.alias(c) for c, flag in flags.items()])
+
+
 def year_span(df: DataFrame, date_col: str) -> DataFrame:
     """Years from the least to the greatest year of a date column: one small row per year."""
     span = df.agg(F.min(F.year(F.col(date_col))).alias("lo"), F.max(F.year(F.col(date_col))).alias("hi"))

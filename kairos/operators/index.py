@@ -177,6 +177,36 @@ def future_frame(
     return out
 
 
+def extend_series(
+    df: DataFrame,
+    time_col: str,
+    keys: Iterable[str],
+    horizon: str,
+    by: str = "day",
+    type_col: str = "type",
+    labels: tuple[str, str] = ("actual", "future"),
+) -> DataFrame:
+    """All rows of the series and, after each series' last time, its future rows, told apart by ``type_col``.
+
+    Future times are ``last + k * by`` with ``last < t <= last + horizon``; their other columns are NULL.  The last
+    row of a series also emits its future rows, so the history is read and shuffled once.
+    """
+    t, ks, dtype = time_col, list(keys), dtype_of(df, time_col)
+    others = [c for c in df.columns if c not in ks and c != t]
+    rows = df.withColumn("__last", F.max(t).over(Window.partitionBy(*ks)))
+    rows = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(*ks).orderBy(F.col(t).desc_nulls_last())))
+    last, one = F.col("__last"), F.lit(1).cast("long")
+    count = steps_between(last, add_period(last, horizon, dtype), by, dtype)
+    empty = [F.lit(None).cast(dtype_of(df, c)).alias(c) for c in others]
+    future = F.transform(
+        F.sequence(one, F.greatest(count, one)),
+        lambda k: F.struct(add_period(last, by, dtype, k).alias(t), *empty, F.lit(labels[1]).alias(type_col)),
+    )
+    own = F.array(F.struct(F.col(t).alias(t), *[F.col(c).alias(c) for c in others], F.lit(labels[0]).alias(type_col)))
+    emits = F.when((F.col("__rank") == 1) & last.isNotNull() & (count >= 1), F.concat(own, future)).otherwise(own)
+    return rows.select(*ks, F.explode(emits).alias("__e")).select(*ks, *[F.col(f"__e.{c}").alias(c) for c in (t, *others, type_col)])
+
+
 def index_from_bounds(df: DataFrame, time_col: str, keys, by: str = "day") -> DataFrame:
     """Every step from each series' first to its last time: the index of its padded form."""
     t = time_col

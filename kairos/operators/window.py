@@ -13,7 +13,7 @@ rows with their own times.  Two plans give the same answer:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,3 +79,48 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: "str | Iterable[str] |
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def apply_by_time(
+    df: DataFrame,
+    fn: Callable[[Column], Column],
+    cols: Sequence[str],
+    time_col: str | None = None,
+    by: str = "month",
+    keys: "str | Iterable[str] | None" = (),
+    suffix: str = "_period",
+) -> DataFrame:
+    """Run the caller's function once per series, period and column, and put its result on the period's rows.
+
+    ``fn`` gets an array column of the period's non-NULL values in ascending order and returns a column; a
+    pandas UDF over arrays works as well.  Column ``c`` gives the new column ``c + suffix``.  A period's rows travel
+    together, so the input is read and shuffled once; use it for series with a bounded number of rows per period.
+    """
+    t = time_column(df, time_col)
+    ks = key_list(keys)
+    label = bucket(F.col(t), by, dtype_of(df, t)).alias("__bucket")
+    rest = [c for c in df.columns if c not in ks]
+    periods = df.groupBy(*ks, label).agg(F.collect_list(F.struct(*rest)).alias("__rows"))
+    results = {f"__f{i}": fn(F.sort_array(F.array_compact(F.col(f"__rows.{c}")))) for i, c in enumerate(cols)}
+    rows = periods.withColumns(results).select(*ks, *results, F.explode("__rows").alias("__row"))
+    kept = [F.col(c) if c in ks else F.col(f"__row.{c}").alias(c) for c in df.columns]
+    return rows.select(*kept, *[F.col(f"__f{i}").alias(c + suffix) for i, c in enumerate(cols)])
+
+
+def cap_by_time(
+    df: DataFrame,
+    limit: Callable[[Column], Column],
+    cols: Sequence[str],
+    time_col: str | None = None,
+    by: str = "month",
+    keys: "str | Iterable[str] | None" = (),
+    count_col: str = "n_capped",
+) -> DataFrame:
+    """Lower every value above its period's limit to the limit, and count the lowered values of each row.
+
+    ``limit`` is applied as in :func:`apply_by_time`; a NULL limit lowers nothing, and a NULL value stays NULL.
+    """
+    with_limits = apply_by_time(df, limit, cols, time_col, by, keys, "__limit")
+    above = {c: F.coalesce(F.col(c) > F.col(f"{c}__limit"), F.lit(False)) for c in cols}
+    out = [F.when(above[c], F.col(f"{c}__limit")).otherwise(F.col(c)).alias(c) if c in above else F.col(c) for c in df.columns]
+    return with_limits.select(*out, sum(a.cast("int") for a in above.values()).alias(count_col))

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kairos.operators.history import state_history
 from kairos.operators.latest import latest_per_key, merge_latest
 from kairos.operators.profile import missing_profile
 from kairos.session import new_table_path
 from kairos.sources.tables import read_table
-from kairos.sources.versions import merge_into
+from kairos.sources.versions import merge_into, write_version
 
 # The statuses a member row may have, after trimming and lower-casing.
 STATUSES = ("subscribed", "unsubscribed", "cleaned", "pending")
@@ -25,6 +26,10 @@ STATUSES = ("subscribed", "unsubscribed", "cleaned", "pending")
 # greatest confirm_time, status and rating (NULL lowest).
 VERSION_ORDER = ("last_changed", "confirm_time", "status", "member_rating")
 
+# What makes up a member's state, and the order that picks the row that counts for a day with several.
+STATE = ("list_id", "status", "member_rating")
+DAY_ORDER = ("confirm_time", "status", "member_rating", "list_id")
+
 AS_OF = "2023-06-30"
 
 
@@ -168,3 +173,53 @@ def list_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("e.new").cast("long").alias("new_optins"), F.sum("e.gone").cast("long").alias("unsubscribes")
     )
     return monthly.withColumn("net_change", F.col("new_optins") - F.col("unsubscribes"))
+
+
+def member_versions(valid: DataFrame) -> DataFrame:
+    """One row per member and day of change: the version that counts."""
+    return latest_per_key(valid.select("member_id", "last_changed", *DAY_ORDER), ["member_id", "last_changed"], DAY_ORDER)
+
+
+def upsert_history(folder: str, export: DataFrame) -> DataFrame:
+    """Merge a raw export into the stored history in ``folder`` and return its new version: the states of every member.
+
+    The versions behind the states are stored beside them, so exports may come in any order and more than once.
+    """
+    versions = merge_into(f"{folder}/versions", member_versions(valid_members(export)), member_versions)
+    return write_version(state_history(versions, ["member_id"], "last_changed", STATE), f"{folder}/states")
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's successive states with the days each was valid, after writing them to a new stored table."""
+    states = upsert_history(new_table_path(spark, "member_history"), members(spark, data_dir))
+    return states.select("member_id", *STATE, "valid_from", "valid_to")
+
+
+def retention(current: DataFrame, last_month: Column) -> DataFrame:
+    """Per list, monthly cohort and further month up to ``last_month``: members, retained and retention.
+
+    ``current`` has one row per member.  Those subscribed, and those unsubscribed on a known day, take part.  Members are first
+    counted by the month they left in, so the further months are worked out on a few rows per cohort.
+    """
+    left = F.col("status") == "unsubscribed"
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    rows = current.where((F.col("status") == "subscribed") | (left & F.col("unsub_time").isNotNull())).select(
+        "list_id",
+        F.trunc("optin_time", "month").alias("cohort"),
+        F.when(left, number("unsub_time") - number("optin_time")).alias("stayed"),  # NULL: still subscribed
+    )
+    leavers = rows.groupBy("list_id", "cohort", "stayed").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = leavers.groupBy("list_id", "cohort").agg(F.sum("n").alias("members"), F.collect_list(F.struct("stayed", "n")).alias("left"))
+    months = number(last_month) - number("cohort")
+    grid = cohorts.where(months >= 0).withColumn("months", F.explode(F.sequence(F.lit(0), months)))
+    gone = F.filter("left", lambda x: x["stayed"] <= F.col("months"))
+    retained = F.col("members") - F.aggregate(gone, F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    return grid.select("list_id", "cohort", "months", "members", retained.alias("retained"), (retained / F.col("members")).alias("retention"))
+
+
+def optin_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each list's monthly opt-in cohort still subscribed after each further month, up to the last full month."""
+    order = (*VERSION_ORDER, "unsub_time", "optin_time", "list_id")
+    valid = valid_members(members(spark, data_dir)).select("member_id", *order)
+    newest = valid.agg(F.add_months(F.trunc(F.max("last_changed"), "month"), -1)).scalar()
+    return retention(latest_per_key(valid, ["member_id"], order), newest)

@@ -8,28 +8,34 @@ sessions, then organic searches.  Everything downstream starts from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kairos.functions.arrays import mad_limit
 from kairos.functions.scalars import log1p, parse_hour, time_as_number, weekday_label, weekday_number
 from kairos.operators.aggregate import summarise_by_time
+from kairos.operators.backtest import backtest_forecast
 from kairos.operators.correlation import acf_pacf, lagged_products
 from kairos.operators.forecast import forecast, trend_fit
-from kairos.operators.holidays import holiday_features, nyse_features
-from kairos.operators.index import future_frame
+from kairos.operators.holidays import holiday_features, nyse_features, nyse_flags
+from kairos.operators.index import extend_series, future_frame
 from kairos.operators.join import join_by_time
 from kairos.operators.latest import latest_per_key, merge_latest
 from kairos.operators.pad import pad_by_time, series_bounds, time_spine
 from kairos.operators.profile import missing_profile
+from kairos.operators.regression import least_squares
 from kairos.operators.reshape import add_constant, column_range, mutate_across, pivot_longer
 from kairos.operators.smooth import smooth_trend
-from kairos.operators.window import standardize
+from kairos.operators.window import cap_by_time, standardize
 from kairos.plans.optins import daily_optin_series
 from kairos.plans.members import members
 from kairos.session import new_table_path
+from kairos.sources.loads import LoadedTable
 from kairos.sources.tables import read_table
-from kairos.sources.versions import merge_into
+from kairos.sources.versions import merge_into, write_version
 
 MEASURES = ("pageViews", "organicSearches", "sessions")
 HOUR_ORDER = ("extracted_at", "pageViews", "sessions", "organicSearches")
@@ -298,3 +304,85 @@ def traffic_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("pageViews").alias("mean_pageViews"),
         F.avg("sessions").alias("mean_sessions"),
     )
+
+
+def traffic_spikes_capped(spark: SparkSession, data_dir: str, limit: Callable[[Column], Column] = mad_limit) -> DataFrame:
+    """Daily traffic with every measure capped at what ``limit`` makes of its site's month.
+
+    By default that is the median plus three robust standard deviations.
+    """
+    daily = daily_traffic_series(spark, data_dir)
+    measures = column_range(daily, MEASURES[0], MEASURES[-1])
+    return cap_by_time(mutate_across(daily, measures, lambda c: c.cast("double")), limit, measures, "dateHour", "month", ["property_id"])
+
+
+def network_traffic(kept: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hourly traffic of all sites together on the UTC clock; ``sites`` gives each site's time zone.
+
+    A local hour that a clock change skips or repeats has the offset from before the change.
+    """
+    zoned = kept.join(sites.select("property_id", "time_zone"), "property_id")
+    utc = F.convert_timezone(F.col("time_zone"), F.lit("UTC"), F.col("hour"))
+    sums = {m: F.sum(m) for m in MEASURES}
+    of_site = summarise_by_time(zoned.withColumn("hour", utc), sums, "hour", "hour", ["property_id"])
+    return of_site.groupBy("hour").agg(F.count(F.lit(1)).alias("sites"), *[c.alias(m) for m, c in sums.items()])
+
+
+def network_traffic_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of the whole network per UTC hour, from hours that each site reports in its own time zone."""
+    return network_traffic(kept_hours(web_hours(spark, data_dir)), read_table(spark, data_dir, "properties"))
+
+
+def optins_traffic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the least-squares fit of log daily opt-ins on all log traffic measures together."""
+    return least_squares(logged_joined(spark, data_dir), "optins", MEASURES, ["property_id"])
+
+
+def pageviews_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and month, how well the page-view forecast would have predicted that month and the next."""
+    return backtest_forecast(daily_traffic_series(spark, data_dir), "pageViews", "dateHour", ["property_id"])
+
+
+def traffic_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table of every site: its history and next two months with time, weekday and a 0/1 column per NYSE holiday."""
+    daily = daily_traffic_series(spark, data_dir).select("property_id", "dateHour", "pageViews")
+    rows = extend_series(daily, "dateHour", ["property_id"], FORECAST_HORIZON)
+    day = F.col("dateHour")
+    timed = rows.select(
+        "property_id", "dateHour", "type", "pageViews", time_as_number(day).cast("long").alias("t"), weekday_number(day).alias("weekday")
+    )
+    return nyse_flags(timed, "dateHour")
+
+
+def hourly_table(folder: str) -> LoadedTable:
+    """The stored hourly table in ``folder``, partitioned by month, which takes the extracts month by month."""
+    return LoadedTable(folder, ["property_id", "hour"], HOUR_ORDER, MEASURES, F.date_format(F.col("hour").cast("date"), "yyyyMM"))
+
+
+def load_extracts(folder: str, raw: DataFrame) -> DataFrame:
+    """Merge a raw export into the stored hourly table in ``folder``, a calendar month of extracts at a time, and write the ledger.
+
+    The ledger has a row per load: rows_read, rejected (without a usable hour), repeated (beaten by another row of the
+    load), inserted, revised and unchanged.  Loads that are already in the table are not merged again.
+    """
+    spark, table = raw.sparkSession, hourly_table(f"{folder}/hours")
+    month = F.date_format(F.col("extracted_at").cast("date"), "yyyyMM").cast("int").alias("load")
+    # written once by load, so that each merge reads its own extracts only
+    hours = parsed_hours(raw).select("property_id", "hour", *MEASURES, "extracted_at", month)
+    hours = write_version(hours, f"{folder}/extracts", partition_by="load")
+    read = [F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("hour").isNull()).alias("rejected")]
+    counts = hours.groupBy("load").agg(*read)
+    for load, parts in sorted(hours.groupBy("load").agg(F.collect_set(table.part)).collect()):
+        table.merge(hours.where((F.col("load") == load) & F.col("hour").isNotNull()).drop("load"), load, set(parts))
+    ledger = counts.join(table.changes(spark), "load", "left").na.fill(0, ["inserted", "revised", "unchanged"])
+    merged = F.col("inserted") + F.col("revised") + F.col("unchanged")
+    ledger = ledger.select(
+        F.make_date(F.floor(F.col("load") / 100).cast("int"), F.col("load") % 100, F.lit(1)).alias("load_month"),
+        "rows_read", "rejected", (F.col("rows_read") - F.col("rejected") - merged).alias("repeated"), "inserted", "revised", "unchanged",
+    )
+    return write_version(ledger, f"{folder}/ledger")
+
+
+def traffic_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's analytics extract did to a new stored hourly table."""
+    return load_extracts(new_table_path(spark, "traffic_loads"), web_hours(spark, data_dir))

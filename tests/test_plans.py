@@ -36,7 +36,7 @@ BATCH_JOBS = [
 ]
 
 #: Jobs that merge into a stored table and so write it when they are called.
-STORING_JOBS = {"member_current_upsert", "traffic_hours_merge", "revenue_restatement_merge"}
+STORING_JOBS = {"member_current_upsert", "traffic_hours_merge", "revenue_restatement_merge", "member_history", "traffic_load_ledger"}
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
