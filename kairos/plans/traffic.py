@@ -240,22 +240,6 @@ def closure_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return holiday_features(daily, "dateHour", closures, date_col="closure_date")
 
 
-def custom_expression_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly per-site figures from caller-defined expressions over kept hours.
-
-    Shows the extension point of the period operators: any aggregate Column -
-    here page views per session and the busiest hour's page views - rolled up
-    by Sunday-start week.
-    """
-    kept = kept_hours(web_hours(spark, data_dir))
-    aggs = {
-        "pages_per_session": F.try_divide(F.sum("pageViews").cast("double"), F.sum("sessions").cast("double")),
-        "peak_hour_pageViews": F.max("pageViews"),
-        "hours": F.count(F.lit(1)),
-    }
-    return summarise_by_time(kept, aggs, "hour", "1 week", ["property_id"]).withColumnRenamed("hour", "week")
-
-
 def pageviews_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-view history of each site: site, day and page views only."""
     return daily_traffic_series(spark, data_dir).select("property_id", "dateHour", "pageViews")
