@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kairos.llm.tables import held_out, training_sample
+from kairos.llm.tables import held_out, stored, training_sample
 from kairos.llm.words import SEPARATORS, Words, find_words, hash_words, slices
 
 #: Pieces are at most eight bytes, so that one is a 64-bit number.
@@ -134,7 +134,8 @@ def train_languages(
 
     ``smoothing`` is added to every piece's expected count, so unseen pieces keep some probability.
     """
-    sample = training_sample(docs, "lang", per_language, max_chars)
+    labels = stored(docs.select("doc_id", F.col("lang").alias("label"), F.length("text").alias("n_chars")), "languages")
+    sample = training_sample(docs, labels, per_language, max_chars)
     languages = sorted({lang for _, lang in sample})
     pieces = vocabulary_pieces(vocabulary)
     p = np.full((sum(map(len, pieces)), len(languages)), 1e-4)

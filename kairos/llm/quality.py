@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kairos.llm.tables import held_out, training_sample
+from kairos.llm.tables import held_out, stored, training_sample
 
 DICTIONARY_BYTES = 112_000
 #: Pieces of text that a dictionary is built from, and pieces that are compressed on their own.
@@ -61,18 +61,22 @@ class _Sizes:
 
 @dataclass
 class QualityModel:
-    """Two dictionaries and the calibration: P(good) = 1 / (1 + exp(-(features . weights + bias)))."""
+    """Two dictionaries and the calibration: P(good) = 1 / (1 + exp(-(features . weights + bias))).
+
+    An empty text has nothing to compress; its score is the share of good ones among labelled empty texts.
+    """
 
     good: bytes
     bad: bytes
     weights: np.ndarray
     bias: float
+    empty: float
 
     def scores(self, texts: list[bytes], sizes: _Sizes) -> np.ndarray:
-        """Scores of non-empty texts; an empty text gets 0, since nothing in it can be good."""
+        """The score of every text."""
         features = np.array([sizes(t) for t in texts]).reshape(-1, 3)
         score = 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -500, 500)))
-        return np.where([len(t) > 0 for t in texts], score, 0.0)
+        return np.where([len(t) > 0 for t in texts], score, self.empty)
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[np.ndarray, float]:
@@ -93,22 +97,29 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max
     dictionary, the other half the calibration.  Without documents of both classes the
     score is the same for every text: the smoothed share of good labels.
     """
-    known = labels.select("doc_id", "quality").where("quality is not null").dropDuplicates(["doc_id"])
-    sample = training_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", per_label, max_chars)
+    known = labels.select("doc_id", F.col("quality").alias("label")).where("quality is not null").dropDuplicates(["doc_id"])
+    lengths = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    known = stored(lengths.join(known, "doc_id"), "quality_labels")
+    counts = known.where(~held_out(F.col("doc_id"))).groupBy((F.col("n_chars") == 0).alias("empty"), "label").count().collect()
+    good, bad = (sum(r["count"] for r in counts if r["label"] == side) for side in (1, 0))
+    prior = (good + 1) / (good + bad + 2)
+    empty = {r["label"]: r["count"] for r in counts if r["empty"]}
+    empty = (empty.get(1, 0) + prior) / (sum(empty.values()) + 1)
+    sample = training_sample(docs, known, per_label, max_chars)
     sides = [[t.encode() for t, q in sample if q == side] for side in (1, 0)]
     if min(map(len, sides)) < 2:
-        return QualityModel(b"", b"", np.zeros(3), float(np.log((len(sides[0]) + 1) / (len(sides[1]) + 1))))
+        return QualityModel(b"", b"", np.zeros(3), float(np.log(prior / (1 - prior))), empty)
     dictionaries = [_dictionary(texts[::2]) for texts in sides]
     sizes = _Sizes(*dictionaries)
     x = np.array([sizes(t) for texts in sides for t in texts[1::2]])
     y = np.repeat([1.0, 0.0], [len(texts[1::2]) for texts in sides])
-    return QualityModel(*dictionaries, *_calibrate(x, y))
+    return QualityModel(*dictionaries, *_calibrate(x, y), empty)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1) and predicted (1 when score >= threshold).
 
-    The score depends on the whole text alone.  NULL and empty texts score 0.  Other
+    The score depends on the whole text alone.  A NULL text counts as empty.  Other
     columns of ``docs`` are ignored.
     """
 

@@ -31,21 +31,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def training_sample(docs: DataFrame, label: str, per_label: int, max_chars: int) -> list[tuple[str, object]]:
+def training_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> list[tuple[str, object]]:
     """About ``per_label`` (text, label) pairs of every label, brought to the driver.
 
-    ``docs`` has doc_id, text and ``label``.  Rows are chosen by a hash of doc_id, so
-    reruns choose the same ones.  Held-out documents, NULL labels, texts without
+    ``docs`` has doc_id and text, ``labels`` has doc_id, label and n_chars, the length of the text.  Rows are chosen by a
+    hash of doc_id, so reruns choose the same ones.  Held-out documents, NULL labels, texts without
     content and texts of over ``max_chars`` characters are left out.  The result is
-    bounded by labels * per_label * max_chars, whatever the size of the table.
+    bounded by labels * per_label * max_chars, whatever the size of the table.  The choice needs no texts; only
+    those of the chosen documents, whose ids are as bounded, are fetched then.
     """
-    usable = docs.select("doc_id", "text", F.col(label).alias("label")).where(
-        ~held_out(F.col("doc_id")) & F.col("label").isNotNull() & F.length("text").between(1, max_chars)
-    )
+    usable = labels.where(~held_out(F.col("doc_id")) & F.col("label").isNotNull() & F.col("n_chars").between(1, max_chars))
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not sizes:
         return []
     ticket = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, per_label / n)])
-    rows = usable.where(ticket < share[F.col("label")]).select("doc_id", "text", "label").collect()
-    return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
+    chosen = {r["doc_id"]: r["label"] for r in usable.where(ticket < share[F.col("label")]).select("doc_id", "label").collect()}
+    ids = docs.sparkSession.createDataFrame([(i,) for i in chosen], docs.select("doc_id").schema)
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").where(F.length("text").between(1, max_chars))
+    return [(r["text"], chosen[r["doc_id"]]) for r in sorted(texts.collect(), key=lambda r: (r["doc_id"], r["text"]))]

@@ -51,6 +51,16 @@ def test_quality_dictionaries_learn_from_whole_texts():
     assert b"late" in quality._dictionary(texts)
 
 
+@pytest.mark.parametrize("good", [0, 1])
+def test_empty_texts_score_as_their_labels_say(spark, mixed, good):
+    docs, labels, _, _ = mixed
+    blank = spark.createDataFrame([(1000 + i, "" if i % 2 else None) for i in range(40)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").unionByName(blank)
+    labels = labels.unionByName(blank.selectExpr("doc_id", f"{good} AS quality"))
+    found = quality.score_quality(docs, quality.train_quality(docs, labels)).where("doc_id >= 1000").collect()
+    assert len(found) == 40 and all(r.predicted == good and abs(r.score - good) < 0.1 for r in found)
+
+
 def test_quality_never_learns_from_held_out_labels(spark, mixed):
     docs, labels, _, _ = mixed
     model = quality.train_quality(docs, labels)
@@ -89,7 +99,7 @@ def test_odd_rows_and_tables_without_labels(spark, mixed):
     odd, none = odd_documents(spark), documents(spark, [])
     model = quality.train_quality(docs, labels)
     scores = {r.doc_id: r.score for r in quality.score_quality(odd, model).collect()}
-    assert scores[0] == scores[1] == 0.0 and len(scores) == 10
+    assert scores[0] == scores[1] == pytest.approx(np.mean([r.quality for r in labels.collect()]), abs=0.1) and len(scores) == 10
     assert quality.score_quality(none, model).count() == 0
     blank = quality.train_quality(none, labels.limit(0))
     assert {r.score for r in quality.score_quality(docs, blank).collect()} == {0.5}
