@@ -1,8 +1,8 @@
 """Mixing the sources of a corpus to target weights.
 
 The words of each source are packed, document after document, into blocks of fixed
-length.  A source's quota of slots in the mix is dealt to the output shards at random, so
-the counts of its slots over the shards are a multinomial draw whose total is the quota.
+length.  For every output shard a multinomial draw says how many slots each source gets; the draws
+of a source add up to its quota, so that small sources reach their targets too.
 Slot number i of a source takes the block that a pseudorandom permutation of the
 source's block numbers gives for i; past the last block the permutation starts
 again.  A join on source and block number brings the blocks to their slots.
@@ -118,29 +118,37 @@ def pack_blocks(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     )
 
 
-def draw_slots(targets: DataFrame, shards: int = 64, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix: source_no, slot, shard, block.
+def draw_counts(targets: DataFrame, shards: int = 64, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """How many slots each source has in each output shard: source_no, blocks, shard, first (slot number) and slots.
 
-    A source of n blocks has round(n * target / source_size) slots.
+    A source of n blocks has round(n * target / source_size) slots, and each of them is as likely in any shard.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
     quotas = targets.where("source_size > 0").select(
-        "source_no", blocks.alias("blocks"), F.round(blocks * F.col("target") / F.col("source_size")).cast("long").alias("slots")
-    )
-    chunks = quotas.where("slots > 0").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / CHUNK_SLOTS)))
+        "source_no", blocks.alias("blocks"), F.round(blocks * F.col("target") / F.col("source_size")).cast("long").alias("quota")
     )
-    first = F.col("chunk") * CHUNK_SLOTS
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, n, quota in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = np.random.default_rng([5, source]).multinomial(quota, np.full(shards, 1 / shards))
+                columns = [np.full(shards, source), np.full(shards, n), np.arange(shards), np.cumsum(counts) - counts, counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["source_no", "blocks", "shard", "first", "slots"])
+
+    return quotas.mapInArrow(draw, "source_no long, blocks long, shard long, first long, slots long")
+
+
+def draw_slots(targets: DataFrame, shards: int = 64, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The slots of the mix, shard by shard as drawn: source_no, slot, shard, block."""
+    counts = draw_counts(targets, shards, block_words).where("slots > 0")
+    chunks = counts.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / CHUNK_SLOTS))))
+    start, end = F.col("first") + F.col("chunk") * CHUNK_SLOTS, F.col("first") + F.col("slots")
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = chunks.repartition(tasks, "source_no", "chunk").withColumn(
-        "slot", F.explode(F.sequence(first, F.least(first + CHUNK_SLOTS, "slots") - 1))
-    )
-    return slots.select(
-        "source_no",
-        "slot",
-        F.pmod(F.xxhash64("source_no", "slot"), F.lit(shards)).cast("int").alias("shard"),
-        _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("source_no").cast("long")).alias("block"),
+    slots = chunks.repartition(tasks, "source_no", "shard", "chunk").withColumn(
+        "slot", F.explode(F.sequence(start, F.least(start + CHUNK_SLOTS, end) - 1))
     )
+    block = _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("source_no"))
+    return slots.select("source_no", "slot", "shard", block.alias("block"))
 
 
 def _mixed_pieces(sizes: DataFrame, targets: DataFrame, shards: int) -> DataFrame:
@@ -153,8 +161,12 @@ def _mixed_pieces(sizes: DataFrame, targets: DataFrame, shards: int) -> DataFram
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size, the number of words of the whole text; 0 for a NULL text."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """doc_id, source and size, the number of words of the whole text; 0 for a NULL text.
+
+    Rows that repeat a doc_id count once, with the most words.
+    """
+    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    return sizes.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("most")).select("doc_id", "most.source", "most.size")
 
 
 def mix_sources(docs: DataFrame, shards: int = 64) -> DataFrame:
@@ -162,7 +174,7 @@ def mix_sources(docs: DataFrame, shards: int = 64) -> DataFrame:
 
     ``docs`` has doc_id, source and text.  NULL is a source like any other.  Texts that
     are NULL or without words have size 0 and nothing is taken.  No document gives more than twice its size.
-    Rows that repeat a doc_id are taken together.  Reruns take the same words.
+    Rows that repeat a doc_id give one row.  Reruns take the same words.
     """
     sizes = stored(document_sizes(docs), "document_sizes")
     targets = stored(source_targets(sizes), "source_targets")
@@ -180,7 +192,7 @@ def mix_sources(docs: DataFrame, shards: int = 64) -> DataFrame:
 def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document's taken words, in their order.
 
-    A document of which some words are taken twice gives a second row with those words.  Documents of which
+    Rows that repeat a doc_id count as one.  A document of which some words are taken twice gives a second row with those words.  Documents of which
     nothing is taken are absent.  White space within what is taken stays as it was; n_chars, if there is one, is
     the length of the new text.
     """
@@ -188,13 +200,18 @@ def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     targets = stored(source_targets(sizes), "source_targets")
     pieces = _mixed_pieces(sizes, targets, shards).withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     taken = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("taken"))
-    joined = docs.join(taken.withColumnRenamed("doc_id", "taken_id").hint("merge"), F.col("doc_id") == F.col("taken_id")).select(*docs.columns, "taken")
     names = docs.columns
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    taken = taken.select(F.col("doc_id").alias("__id"), F.col("taken").alias("__taken"))
+    joined = docs.join(taken.hint("merge"), F.col("doc_id") == F.col("__id")).select(*names, "__taken")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = find_words(batch.column("text"))
-            spans = batch.column("taken").to_pylist()
+            spans = batch.column("__taken").to_pylist()
             texts = []
             for i, pieces in enumerate(spans):
                 first, runs = int(words.first[i]), []
@@ -209,4 +226,4 @@ def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
                 columns["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return joined.mapInArrow(cut, docs.schema)
+    return joined.mapInArrow(cut, docs.select(*names).schema)

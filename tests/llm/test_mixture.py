@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from kairos.llm.mixture import mix_sources, mixed_documents, permuted, source_targets
+from kairos.llm.mixture import draw_counts, draw_slots, mix_sources, mixed_documents, permuted, source_targets
 from tests.llm.rows import documents, odd_documents
 
 
@@ -78,10 +78,34 @@ def test_mixed_texts_hold_the_taken_words(spark):
             assert words == [w for w in text.split() if w in set(words)]
 
 
+def test_shards_get_the_sources_as_drawn(spark):
+    targets = spark.createDataFrame([("a", 1, 64_000, 128_000.0), ("b", 2, 6_400, 3_200.0), ("c", 3, 0, 0.0)], "source string, source_no int, source_size long, target double")
+    counts = {(r.source_no, r.shard): r.slots for r in draw_counts(targets, 8).collect()}
+    assert [sum(n for (s, _), n in counts.items() if s == source) for source in (1, 2)] == [2000, 50]
+    assert len(counts) == 16 and len({n for (s, _), n in counts.items() if s == 1}) > 4  # drawn, not dealt out evenly
+    slots = draw_slots(targets, 8).collect()
+    assert Counter((r.source_no, r.shard) for r in slots) == Counter({k: n for k, n in counts.items() if n})
+    assert sorted(r.slot for r in slots if r.source_no == 1) == list(range(2000))
+    assert set(Counter(r.block for r in slots if r.source_no == 1).values()) == {2}
+
+
+def test_repeated_rows_and_clashing_columns_give_no_more_than_twice_their_size(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = documents(spark, [text, text + " x"], source=["a", "b"]).selectExpr("*", "'clash' AS taken", "1 AS size", "2 AS times")
+    docs = docs.unionByName(docs.where("doc_id = 0"))
+    taken = {r.doc_id: r.taken for r in mix_sources(docs).collect()}
+    mixed = mixed_documents(docs)
+    words = defaultdict(int)
+    for r in mixed.collect():
+        words[r.doc_id] += len(r.text.split())
+        assert r["taken"] == "clash"
+    assert words == {k: n for k, n in taken.items() if n} and 0 < taken[0] <= 400 and mixed.columns == docs.columns
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     rows = mix_sources(docs).collect()
-    assert len(rows) == docs.count()
+    assert len(rows) == 10
     assert all(r.size == 0 == r.taken for r in rows if r.doc_id < 3)
     assert mixed_documents(docs).columns == docs.columns and mixed_documents(docs).count() > 0
     assert mix_sources(documents(spark, [])).count() == 0 == mixed_documents(documents(spark, [])).count()
