@@ -30,6 +30,8 @@ from kairos.llm.words import mix, slices
 #: 8 bytes each, whatever the size of the corpus.
 COUNTERS = 1 << 18
 _PARTS = 64
+#: Least width of a bitmap for each shingle of its set.  The wider it is, the fewer different shingles share a bit.
+BITS_PER_SHINGLE = 8
 #: Sets of a tile that meet in one go; larger tiles are cut into blocks of about this size.
 BLOCK = 1024
 
@@ -108,7 +110,7 @@ def _sign(words_per_shingle: int, percent: int, frequencies: np.ndarray):
                 first = shingles[np.argsort(rank, kind="stable")[: n - home + 1]]
                 band = int(np.searchsorted(edges, n, side="right"))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                bitmaps.append(_bitmap(shingles, max(64, 1 << int(2 * edges[band] - 1).bit_length())))
+                bitmaps.append(_bitmap(shingles, max(64, 1 << int(BITS_PER_SHINGLE * edges[band] - 1).bit_length())))
                 homes.append(mix(first + np.uint64(band)).tobytes())
                 visits.append(mix(first[: n - away + 1] + np.uint64(band + 1)).tobytes())
             binaries = [pa.array(values, pa.binary()) for values in (digests, bitmaps, homes, visits)]
@@ -166,10 +168,14 @@ def _may_link(percent: int, sizes: tuple, bitmaps: tuple) -> np.ndarray:
     return (100 + percent) * common >= percent * (sizes[0] + sizes[1])
 
 
-def _folded(bitmaps: list[bytes]) -> np.ndarray:
-    """Bitmaps as rows of 64-bit numbers, all as wide as the narrowest: its bits stand for several of a wider one."""
-    width = min(map(len, bitmaps)) // 8
-    return np.array([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bitmaps])
+def _folded(bitmaps: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps as rows of ``width`` 64-bit numbers; a bit stands for several of a wider bitmap."""
+    out, own = np.empty((len(bitmaps), width), np.uint64), np.array([len(b) // 8 for b in bitmaps])
+    for size in np.unique(own):
+        rows = np.flatnonzero(own == size)
+        wide = np.frombuffer(b"".join([bitmaps[i] for i in rows]), np.uint64).reshape(len(rows), -1, width)
+        out[rows] = np.bitwise_or.reduce(wide, axis=1)
+    return out
 
 
 def _screen(percent: int):
@@ -183,7 +189,7 @@ def _screen(percent: int):
             widths = np.array([min(len(a), len(b)) for a, b in zip(one, two, strict=True)])
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
-                bits = _folded([one[i] for i in rows] + [two[i] for i in rows])
+                bits = _folded([one[i] for i in rows] + [two[i] for i in rows], width // 8)
                 keep[rows] = _may_link(percent, (sizes[0][rows], sizes[1][rows]), (bits[: len(rows)], bits[len(rows) :]))
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
@@ -196,20 +202,26 @@ def _meet(percent: int):
     Rows are sorted by cell.  A cell holds one block of a tile, or two whose sets meet those of the other block only.
     """
 
-    def compare(cell: pa.Table) -> np.ndarray:
-        ids, groups, sizes, blocks = (cell.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
-        bits, apart = _folded(cell.column("bitmap").to_pylist()), cell["low"][0].as_py() != cell["high"][0].as_py()
-        names, counts = np.unique(groups, return_counts=True)
-        in_main = groups == names[np.argmax(counts)]
+    def compare(cells: pa.Table, starts: np.ndarray) -> np.ndarray:
+        ids, groups, sizes, blocks = (cells.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "block"))
+        apart = cells.column("low").to_numpy() != cells.column("high").to_numpy()
+        bitmaps, lengths = cells.column("bitmap").to_pylist(), np.diff([*starts, len(ids)])
+        place = np.arange(len(ids)) - np.repeat(starts, lengths)
+        widths = np.repeat(np.minimum.reduceat([len(b) // 8 for b in bitmaps], starts), lengths)
         found = [np.empty((0, 2), np.int64)]
-        for i in np.flatnonzero(~in_main):
-            others = (groups != groups[i]) & (in_main | (np.arange(len(ids)) > i))
-            if apart:
-                others &= blocks != blocks[i]
-            j = np.flatnonzero(others)
-            j = j[_may_link(percent, (sizes[i], sizes[j]), (bits[i], bits[j]))]
-            found.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
-        return np.concatenate(found)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            bits, live = _folded([bitmaps[i] for i in rows], width), np.arange(len(rows))
+            for back in itertools.count(1):  # every row of a cell with the one so many places before it
+                live = live[place[rows[live]] >= back]
+                if not len(live):
+                    break
+                i, j = rows[live], rows[live - back]
+                meets = (groups[i] != groups[j]) & (~apart[i] | (blocks[i] != blocks[j]))
+                x, i, j = live[meets], i[meets], j[meets]
+                near = _may_link(percent, (sizes[i], sizes[j]), (bits[x], bits[x - back]))
+                found.append(np.column_stack([ids[i[near]], ids[j[near]]]))
+        return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -221,10 +233,10 @@ def _meet(percent: int):
                 continue
             key = np.column_stack([rest.column(c).to_numpy() for c in ("tile", "low", "high")])
             ends = [*(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), *([len(key)] if batch is None else [])]
-            pairs = [np.empty((0, 2), np.int64)] + [compare(rest.slice(a, b - a)) for a, b in itertools.pairwise([0, *ends])]
-            pairs = np.unique(np.concatenate(pairs), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            rest = rest.slice(ends[-1] if ends else 0)
+            if ends:
+                pairs = compare(rest.slice(0, ends[-1]), np.array([0, *ends[:-1]]))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                rest = rest.slice(ends[-1])
 
     return meet
 
@@ -233,8 +245,13 @@ def _mixed_tiles(tiles: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     """Pairs that may be linked among all sets of a tile that are in different groups."""
     rows = tiles.select("tile", "doc_id").join(groups, "doc_id", "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "doc_id")), "tile_groups")
-    span = rows.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
-    mixed = stored(span.where("least < most").select("tile", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed_tiles")
+    # similar documents have many tiles with the same members; one of these tiles is enough
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)]
+    span = rows.groupBy("tile").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"), *members
+    )
+    mixed = span.where("least < most").groupBy("n", "members_1", "members_2").agg(F.min("tile").alias("tile"))
+    mixed = stored(mixed.select("tile", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed_tiles")
     members = rows.join(mixed, "tile").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     members = stored(members, "mixed_members").join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id")
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

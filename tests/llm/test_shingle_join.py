@@ -55,7 +55,7 @@ def test_bitmaps_never_rule_out_a_link():
             a, b = values[: rng.integers(1, len(values) + 1)], values[rng.integers(0, len(values)) :]
             common = len(np.intersect1d(a, b))
             percent = int(100 * common / (len(a) + len(b) - common))
-            bits = _folded([_bitmap(a, 256), _bitmap(b, 64)])
+            bits = _folded([_bitmap(a, 256), _bitmap(b, 64)], 1)
             assert _may_link(percent, (len(a), len(b)), (bits[0], bits[1]))
 
 
