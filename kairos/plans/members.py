@@ -223,3 +223,32 @@ def optin_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_members(members(spark, data_dir)).select("member_id", *order)
     newest = valid.agg(F.add_months(F.trunc(F.max("last_changed"), "month"), -1)).scalar()
     return retention(latest_per_key(valid, ["member_id"], order), newest)
+
+
+def mailable_addresses(current: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(brand, email, list_id, lists)``: each brand's addresses that may be mailed, from one row per member.
+
+    A list's address may be mailed when a member with it is subscribed, and has confirmed if the list asks for that, and no
+    member with it is unsubscribed or cleaned.  ``lists`` counts the brand's lists where that holds; ``list_id`` is the one
+    of them with the latest opt-in.  Members are first reduced to one row per list and address.
+    """
+    subscribed = F.col("status") == "subscribed"
+    of_list = current.groupBy("list_id", "email").agg(
+        F.bool_or(subscribed).alias("subscribed"),
+        F.bool_or(subscribed & F.col("confirm_time").isNotNull()).alias("confirmed"),
+        F.bool_or(F.col("status").isin("unsubscribed", "cleaned")).alias("refused"),
+        F.max("optin_time").alias("optin_time"),
+    )
+    consent = F.when(F.col("double_optin"), F.col("confirmed")).otherwise(F.col("subscribed"))
+    allowed = of_list.where("subscribed AND NOT refused").join(audiences.select("list_id", "brand", "double_optin"), "list_id").where(consent)
+    newest = F.max(F.struct("optin_time", (-F.col("list_id")).alias("least")))  # of equal days the smallest list_id
+    found = allowed.groupBy("brand", "email").agg(newest.alias("newest"), F.count(F.lit(1)).alias("lists"))
+    return found.select("brand", "email", (-F.col("newest.least")).alias("list_id"), "lists")
+
+
+def mailing_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's address list for the next mailing, after writing it to a new stored table."""
+    order = (*VERSION_ORDER, "unsub_time", "optin_time", "list_id", "email")
+    valid = valid_members(members(spark, data_dir)).select("member_id", *order)
+    audience = mailable_addresses(latest_per_key(valid, ["member_id"], order), read_table(spark, data_dir, "audiences"))
+    return write_version(audience, new_table_path(spark, "mailing_audience"))

@@ -19,7 +19,7 @@ from kairos.functions.scalars import log1p, parse_hour, time_as_number, weekday_
 from kairos.operators.aggregate import summarise_by_time
 from kairos.operators.backtest import backtest_forecast
 from kairos.operators.correlation import acf_pacf, lagged_products
-from kairos.operators.forecast import forecast, trend_fit
+from kairos.operators.forecast import forecast, trend_fit, trend_predict
 from kairos.operators.holidays import holiday_features, nyse_features, nyse_flags
 from kairos.operators.index import extend_series, future_frame
 from kairos.operators.join import join_by_time
@@ -28,6 +28,7 @@ from kairos.operators.pad import pad_by_time, series_bounds, time_spine
 from kairos.operators.profile import missing_profile
 from kairos.operators.regression import least_squares
 from kairos.operators.reshape import add_constant, column_range, mutate_across, pivot_longer
+from kairos.operators.seasonal import seasonal_estimates
 from kairos.operators.smooth import smooth_trend
 from kairos.operators.window import cap_by_time, standardize
 from kairos.plans.optins import daily_optin_series
@@ -370,3 +371,52 @@ def load_extracts(folder: str, raw: DataFrame) -> DataFrame:
 def traffic_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's analytics extract did to a new stored hourly table."""
     return load_extracts(new_table_path(spark, "traffic_loads"), web_hours(spark, data_dir))
+
+
+def filled_days(kept: DataFrame) -> DataFrame:
+    """Daily traffic per site with the values of missing hours estimated from the same hour of the weeks around them.
+
+    ``hours_missing`` counts the day's hours without a row between the site's first and last; ``pageViews_estimated`` is the
+    part of the page views that was not measured.
+    """
+    hours = kept.select("property_id", "hour", *[F.col(m).cast("double").alias(m) for m in MEASURES], F.lit(True).alias("arrived"))
+    padded = pad_by_time(hours, "hour", "hour", ["property_id"])
+    both = seasonal_estimates(padded, MEASURES, "hour", ["property_id"])
+    sums = {m: F.sum(F.coalesce(m, f"{m}_estimate")) for m in MEASURES}
+    missing = {
+        "hours_missing": F.count_if(F.col("arrived").isNull()).cast("int"),
+        "pageViews_estimated": F.coalesce(F.sum("pageViews_estimate"), F.lit(0.0)),
+    }
+    return summarise_by_time(both, sums | missing, "hour", "day", ["property_id"]).withColumnRenamed("hour", "dateHour")
+
+
+def traffic_outages_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic as it would have been without tracking outages, after writing it to a new stored table."""
+    return write_version(filled_days(kept_hours(web_hours(spark, data_dir))), new_table_path(spark, "traffic_filled"))
+
+
+def holiday_adjusted(daily: DataFrame) -> DataFrame:
+    """Daily page views per site divided by the effect of the day's NYSE holiday, 1 on other days.
+
+    A holiday's effect is what all sites had on it in all years, over what their trend and weekdays on other days let expect.
+    """
+    tagged = nyse_features(daily.select("property_id", "dateHour", "pageViews"), "dateHour").drop("is_holiday")
+    usual = tagged.withColumn("pageViews", F.when(F.col("holiday_name").isNull(), F.col("pageViews")))
+    model = trend_fit(usual, "pageViews", "dateHour", ["property_id"])
+    holidays = tagged.where("holiday_name IS NOT NULL AND pageViews IS NOT NULL")
+    expected = trend_predict(holidays, model, "dateHour", ["property_id"], "expected").where("expected IS NOT NULL")
+    seen, foreseen = F.sum("pageViews"), F.sum("expected")
+    effects = expected.groupBy("holiday_name").agg(F.when((seen > 0) & (foreseen > 0), seen / foreseen).alias("effect"))
+    # a row per holiday of the exchange's calendar, so always small
+    rows = tagged.join(F.broadcast(effects), "holiday_name", "left")
+    effect = F.when(F.col("holiday_name").isNull(), F.lit(1.0)).otherwise(F.col("effect"))
+    return rows.select("property_id", "dateHour", "pageViews", "holiday_name", effect.alias("effect"), (F.col("pageViews") / effect).alias("adjusted"))
+
+
+def traffic_holiday_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views per site, adjusted for what each NYSE holiday does to them across all sites.
+
+    The days are needed three times over, so they are stored first; the far larger hourly table is then read once.
+    """
+    daily = daily_traffic_series(spark, data_dir).select("property_id", "dateHour", "pageViews")
+    return holiday_adjusted(write_version(daily, new_table_path(spark, "traffic_days")))

@@ -18,7 +18,7 @@ from kairos.operators.pad import pad_by_time
 from kairos.operators.profile import missing_profile
 from kairos.operators.smooth import smooth_trend
 from kairos.operators.window import mutate_by_time, standardize
-from kairos.plans import indexes, members, metrics, optins, revenue, traffic
+from kairos.plans import checks, indexes, members, metrics, optins, revenue, traffic
 
 def _is_job(fn) -> bool:
     """A job takes exactly (spark, data_dir) as its required parameters and returns a DataFrame."""
@@ -30,13 +30,16 @@ def _is_job(fn) -> bool:
 
 BATCH_JOBS = [
     (m, name)
-    for m in (members, optins, traffic, revenue, metrics, indexes)
+    for m in (checks, members, optins, traffic, revenue, metrics, indexes)
     for name, fn in sorted(vars(m).items())
     if not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__ and _is_job(fn)
 ]
 
 #: Jobs that merge into a stored table and so write it when they are called.
-STORING_JOBS = {"member_current_upsert", "traffic_hours_merge", "revenue_restatement_merge", "member_history", "traffic_load_ledger"}
+STORING_JOBS = {
+    "member_current_upsert", "traffic_hours_merge", "revenue_restatement_merge", "member_history", "traffic_load_ledger",
+    "brand_monthly_report", "mailing_audience", "source_cross_checks", "traffic_holiday_adjusted", "traffic_outages_filled",
+}
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
