@@ -86,51 +86,64 @@ def _bitmap(shingles: np.ndarray, bits: int) -> bytes:
     return np.packbits(marks).tobytes()
 
 
-def _sign(words_per_shingle: int, percent: int, frequencies: np.ndarray):
-    """Size, digest, bitmap and tiles of every document's set.
+def _tiles(n, percent: int):
+    """In how many tiles of its own band and of the next larger one a set of ``n`` shingles is, a number or an array of them.
 
-    A set of n shingles that is linked with one of at most its size has at least ``home`` shingles in common with it, and with
+    If it is linked with a set of at most its size, they have at least ``home`` shingles in common, and with
     one of at least its size ``away``; so one common shingle is among the first n - home + 1 of the larger and n - away + 1 of the smaller.
     """
+    home, away = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+    return n - home + 1, n - away + 1
+
+
+def _sign(words_per_shingle: int, percent: int, frequencies: np.ndarray):
+    """Size, digest, bitmap and first shingles of every document's set, as many as it has tiles."""
     order = np.minimum(frequencies, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
     edges = size_bands(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sizes, digests, bitmaps, homes, visits = [], [], [], [], []
+            sizes, digests, bitmaps, firsts = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words_per_shingle):
                 n = len(shingles)
                 sizes.append(n)
                 if not n:
-                    for column in (digests, bitmaps, homes, visits):
+                    for column in (digests, bitmaps, firsts):
                         column.append(None)
                     continue
                 rank = order[(shingles % np.uint64(COUNTERS)).astype(np.int64)] | (shingles >> np.uint64(24))
-                home, away = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
-                first = shingles[np.argsort(rank, kind="stable")[: n - home + 1]]
                 band = int(np.searchsorted(edges, n, side="right"))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 bitmaps.append(_bitmap(shingles, max(64, 1 << int(BITS_PER_SHINGLE * edges[band] - 1).bit_length())))
-                homes.append(mix(first + np.uint64(band)).tobytes())
-                visits.append(mix(first[: n - away + 1] + np.uint64(band + 1)).tobytes())
-            binaries = [pa.array(values, pa.binary()) for values in (digests, bitmaps, homes, visits)]
+                firsts.append(shingles[np.argsort(rank, kind="stable")[: _tiles(n, percent)[0]]].tobytes())
+            binaries = [pa.array(values, pa.binary()) for values in (digests, bitmaps, firsts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), *binaries],
-                ["doc_id", "n_shingles", "digest", "bitmap", "homes", "visits"],
+                ["doc_id", "n_shingles", "digest", "bitmap", "first"],
             )
 
     return sign
 
 
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(percent: int):
     """A row for every tile of a set, telling whether the tile is of the set's own band."""
-    for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
-        for name in ("homes", "visits"):
-            lists = batch.column(name).to_pylist()
-            tiles = np.frombuffer(b"".join(lists), np.int64)
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) // 8 for x in lists])
-            own = pa.array(np.full(len(ids), name == "homes"))
-            yield pa.RecordBatch.from_arrays([pa.array(tiles), own, pa.array(ids)], ["tile", "own", "doc_id"])
+    edges = size_bands(percent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+            n, ids = batch.column("n_shingles").to_numpy(), batch.column("doc_id").to_numpy()
+            shingles = np.frombuffer(b"".join(batch.column("first").to_pylist()), np.uint64)
+            homes, visits = _tiles(n, percent)
+            row = np.repeat(np.arange(len(n)), homes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(homes) - homes, homes)
+            bands = np.searchsorted(edges, n, side="right").astype(np.uint64)
+            for own, taken in ((True, slice(None)), (False, np.flatnonzero(place < visits[row]))):
+                tiles = mix(shingles[taken] + bands[row[taken]] + np.uint64(not own)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tiles), pa.array(np.full(len(tiles), own)), pa.array(ids[row[taken]])], ["tile", "own", "doc_id"]
+                )
+
+    return deal
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,12 +306,12 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = 5, percent: int
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sign = _sign(words_per_shingle, percent, shingle_frequencies(docs, words_per_shingle))
-    schema = "doc_id long, n_shingles long, digest binary, bitmap binary, homes binary, visits binary"
+    schema = "doc_id long, n_shingles long, digest binary, bitmap binary, first binary"
     signed = stored(docs.mapInArrow(sign, schema), "signed_sets")
-    first = F.min(F.struct("doc_id", "n_shingles", "bitmap", "homes", "visits")).alias("first")
-    sets = stored(signed.where("digest is not null").groupBy("digest").agg(first).select("digest", "first.*"), "distinct_sets")
+    least = F.min(F.struct("doc_id", "n_shingles", "bitmap", "first")).alias("least")
+    sets = stored(signed.where("digest is not null").groupBy("digest").agg(least).select("digest", "least.*"), "distinct_sets")
 
-    dealt = sets.select("doc_id", "homes", "visits").mapInArrow(_deal, "tile long, own boolean, doc_id long")
+    dealt = sets.select("doc_id", "n_shingles", "first").mapInArrow(_deal(percent), "tile long, own boolean, doc_id long")
     dealt = dealt.repartition("tile").sortWithinPartitions("tile", F.desc("own"), "doc_id")
     tiles = stored(dealt.mapInArrow(_gather, "tile long, doc_id long, head long"), "tiles")
 
