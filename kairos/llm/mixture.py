@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window, WindowSpec
 
 from kairos.llm.tables import stored
-from kairos.llm.words import find_words, mix
+from kairos.llm.words import find_words, mix, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block.  Small blocks bring small sources close to their targets.
@@ -209,7 +209,7 @@ def mixed_documents(docs: DataFrame, shards: int = 64) -> DataFrame:
     joined = docs.join(taken.hint("merge"), F.col("doc_id") == F.col("__id")).select(*names, "__taken")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             words = find_words(batch.column("text"))
             spans = batch.column("__taken").to_pylist()
             texts = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kairos.llm.components import connected_components
-from kairos.llm.tables import stored
+from kairos.llm.tables import bounded_batches, stored
 from kairos.llm.words import find_words, hash_windows, hash_words, slices
 
 #: Trees and hash functions per tree.  A pair of similarity 0.8 shares its first 4 values in some tree with probability 0.99997.
@@ -274,18 +274,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     texts have no shingles and are linked with nothing.  doc_id must be an integer and unique, but for repeated rows.  Other columns
     are ignored.
     """
-    signed = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, signature binary, parity binary"
-        ),
-        "signatures",
+    spark = docs.sparkSession
+    signatures = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _sign(words_per_shingle), "doc_id long, n_shingles long, digest binary, signature binary, parity binary"
     )
+    with bounded_batches(spark):
+        signed = stored(signatures, "signatures")
     heads = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("head")), "equal_sets")
     unique = signed.join(heads, (signed["doc_id"] == heads["head"]) & (signed["digest"] == heads["digest"]), "left_semi")
     unique = unique.dropDuplicates(["doc_id", "digest"]).select("doc_id", "n_shingles", "signature", "parity")
     rows = unique.withColumn("component", F.col("doc_id"))
     links, tried = None, None
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for trees, reach in (*PASSES, (TREES, None)):
         pairs = _along_trees(rows, trees, reach, percent) if reach else _in_whole_regions(rows, percent)
         pairs = pairs.distinct()
@@ -293,13 +293,13 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         # written first, so that its size is known when the join is planned: a small one spares the shuffle of all texts
         near = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
         texts = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
-        confirmed = stored(
+        both = (
             pairs.repartition(tasks, "a", "b")  # few bytes, but much work for each pair, and one document can be in most of them
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_confirm(words_per_shingle, percent), "a long, b long"),
-            "links",
         )
+        with bounded_batches(spark):
+            confirmed = stored(both.mapInArrow(_confirm(words_per_shingle, percent), "a long, b long"), "links")
         links = confirmed if links is None else links.unionByName(confirmed)
         components = connected_components(links)
         tried = pairs if tried is None else tried.unionByName(pairs)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kairos.llm.tables import held_out, stored, training_sample
+from kairos.llm.words import slices
 
 DICTIONARY_BYTES = 112_000
 #: Pieces of text that a dictionary is built from, and pieces that are compressed on their own.
@@ -144,7 +145,7 @@ def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _Sizes(model.good, model.bad)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array(model.scores([t or b"" for t in texts], sizes) >= threshold))
 

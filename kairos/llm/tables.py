@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kairos.session import new_table_path
 
+#: Bytes of rows that a Python worker gets at once where rows carry long texts.
+BATCH_BYTES = 1 << 22
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of a data folder."""
@@ -26,6 +31,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession, size: int = BATCH_BYTES) -> Iterator[None]:
+    """Within this block, Spark hands rows to Python workers in batches of about ``size`` bytes.
+
+    By default it counts rows only, and then thousands of texts are in memory several times over, in the executor
+    and in its workers.  The session's own setting comes back afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept away from training: crc32 of its id as text is divisible by 5."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

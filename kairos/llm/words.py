@@ -59,7 +59,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``size`` text bytes; a longer text is a slice of its own."""
-    _, offsets = text_bytes(batch.column(column))
+    offsets = text_bytes(batch.column(column))[1]
     at = 0
     while at < batch.num_rows:
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)

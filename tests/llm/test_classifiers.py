@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import types
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +109,14 @@ def test_odd_rows_and_tables_without_labels(spark, mixed):
     assert {found[i].lang_pred for i in (0, 1, 2)} == {"und"} and found[7].lang_pred in WORDS
     untaught = language.train_languages(none, language.vocabulary_path())
     assert {r.lang_pred for r in language.identify_language(odd, untaught).collect()} == {"und"}
+
+
+def test_good_documents_leave_in_small_batches():
+    """A batch of 10 MB is filtered piece by piece, and no document is lost or moved."""
+    steps = []
+    source = types.SimpleNamespace(mapInArrow=lambda step, schema: steps.append(step), schema=None)
+    quality.good_documents(source, quality.QualityModel(b"", b"", np.zeros(3), 1.0, 0.0))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1001), "text": [*["ten bytes " * 1000] * 1000, None]})
+    parts = list(steps[0]([batch]))
+    assert max(part.nbytes for part in parts) < 3_000_000
+    assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(1000))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from kairos.llm import near_dedup
 from kairos.llm.components import connected_components
 from kairos.llm.near_dedup import _parity, near_duplicates
 from kairos.llm.substring_dedup import remove_repeats
@@ -51,6 +52,36 @@ def test_groups_match_all_pairs(spark, shingle, percent):
         assert (r.component_id, r.n_shingles, r.kept) == (label[r.doc_id], sizes[r.doc_id], label[r.doc_id] == r.doc_id)
 
 
+def test_long_texts_reach_workers_in_small_batches(spark, monkeypatch):
+    """Near copies of about 100 kB each: their pairs would fill tens of megabytes at once."""
+    base = [f"word{i}" for i in range(11_000)]
+    texts = [" ".join([*base, f"x{i}"]) for i in range(100)]
+
+    def watched(make):
+        def with_check(*args):
+            work = make(*args)
+
+            def checked(batches):
+                def small():
+                    for batch in batches:
+                        assert batch.nbytes < 5_000_000, batch.nbytes
+                        yield batch
+
+                return work(small())
+
+            return checked
+
+        return with_check
+
+    for step in ("_sign", "_confirm"):
+        monkeypatch.setattr(near_dedup, step, watched(getattr(near_dedup, step)))
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    found = near_duplicates(documents(spark, texts).coalesce(1)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert spark.conf.get(key, None) == before
+
+
 def test_original_meets_thousands_of_versions(spark):
     """Versions that are each linked to the original, document 1500, but not to one another."""
     rng, words = random.Random(9), 240
